@@ -1,0 +1,24 @@
+"""Removing repeated rows without an extra shuffle before a join."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def distinct_on_partition_key(
+    df: DataFrame, partition_key: str, row_key: Sequence[str] | None = None
+) -> DataFrame:
+    """Drops repeated rows after hash-partitioning by ``partition_key``.
+
+    ``row_key`` names the columns that identify a row (all columns when omitted) and must
+    contain ``partition_key`` or be determined by it. Because the hash partitioning on
+    ``partition_key`` already clusters every copy of a row together, the de-duplication
+    needs no exchange of its own, and a following join or aggregation on ``partition_key``
+    reuses the same partitioning. One shuffle then serves both steps.
+    """
+    keys = list(row_key) if row_key is not None else df.columns
+    if partition_key not in keys:
+        keys = [partition_key, *keys]
+    return df.repartition(partition_key).dropDuplicates(keys)
