@@ -46,8 +46,9 @@ def record_lines(
 ) -> DataFrame:
     """Record lines with their 22 fields as unquoted strings named in snake case.
 
-    Keeps the ``keep`` columns of the input in front. Empty fields stay empty strings.
+    Keeps those ``keep`` columns the input has, in front. Empty fields stay empty strings.
     """
+    keep = tuple(c for c in keep if c in lines.columns)
     parsed = _with_raw_fields(drop_header_exact(lines, header, line), line)
     fields = [csv_field(F.col("_raw"), i).alias(name) for i, name in enumerate(CRIME_COLUMNS)]
     return parsed.where(_is_record(F.col(line))).select(*keep, *fields)
