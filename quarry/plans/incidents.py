@@ -36,21 +36,24 @@ def _upper_trimmed(c: Column) -> Column:
     return F.upper(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
-def monthly_crime_counts(lines: DataFrame, header: str = CRIME_HEADER) -> DataFrame:
+def monthly_crime_counts(lines: DataFrame, header: str = CRIME_HEADER, sort: bool = True) -> DataFrame:
     """Incidents per month key (cut from the Date text) and primary type.
 
-    Ordered by month ascending, count descending, then type.
+    Ordered by month ascending, count descending, then type, unless ``sort`` is false.
     """
-    return (
+    counts = (
         record_lines(lines, header)
         .groupBy(month_key_from_us_date(F.col("date")).alias("crime_month"), F.col("primary_type").alias("crime_type"))
         .agg(_count("crime_count"))
         .select("crime_month", "crime_count", "crime_type")
-        .orderBy(F.col("crime_month").asc(), F.col("crime_count").desc(), F.col("crime_type").asc())
     )
+    if not sort:
+        return counts
+    return counts.orderBy(F.col("crime_month").asc(), F.col("crime_count").desc(), F.col("crime_type").asc())
 
 
-def _type_counts_at(lines: DataFrame, location: str, header: str) -> DataFrame:
+def type_counts_at(lines: DataFrame, location: str = RESIDENCE, header: str = CRIME_HEADER) -> DataFrame:
+    """Record lines at exactly ``location`` counted per primary type: ``crime_type, cnt``."""
     return (
         record_lines(lines, header)
         .where(F.col("location_description") == F.lit(location))
@@ -63,7 +66,7 @@ def top_crime_types_ranked(
     lines: DataFrame, location: str = RESIDENCE, k: int = 3, header: str = CRIME_HEADER
 ) -> DataFrame:
     """Primary types whose count at ``location`` ranks ``k`` or better; ties kept."""
-    ranked = rank_at_most(_type_counts_at(lines, location, header), "cnt", k)
+    ranked = rank_at_most(type_counts_at(lines, location, header), "cnt", k)
     return ranked.select("crime_type", "cnt").orderBy(F.col("cnt").desc(), F.col("crime_type").asc())
 
 
@@ -71,7 +74,7 @@ def top_crime_types_limit(
     lines: DataFrame, location: str = RESIDENCE, k: int = 3, header: str = CRIME_HEADER
 ) -> DataFrame:
     """The ``k`` most frequent primary types at ``location``, ties broken by type name."""
-    return top_k(_type_counts_at(lines, location, header), [F.col("cnt").desc(), F.col("crime_type").asc()], k)
+    return top_k(type_counts_at(lines, location, header), [F.col("cnt").desc(), F.col("crime_type").asc()], k)
 
 
 def latest_crime_records(lines: DataFrame, header: str = CRIME_HEADER) -> DataFrame:

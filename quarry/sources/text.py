@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def scan_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """One row per line, column ``value``; a missing path fails the job."""
+def scan_text(spark: SparkSession, path: str | Sequence[str], line_sep: str = "\n") -> DataFrame:
+    """One row per line, column ``value``; a missing path fails the job.
+
+    Lines end at ``line_sep`` only, so by default a carriage return stays part of its line.
+    """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.text(paths)
+    return spark.read.option("lineSep", line_sep).text(paths)
 
 
 def scan_text_with_source(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
