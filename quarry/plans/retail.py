@@ -371,15 +371,16 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
     return labelled.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
 
 
-def distinct_customers_daily_approx(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ordering customers per raw order date (HyperLogLog++).
+def distinct_customers_daily_approx(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct ordering customers per raw order date.
 
-    ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps a 5% error bound
-    five standard deviations away.
+    Uses mergeable HLL sketches (``hll_sketch_agg``): each task builds a sketch per date and
+    the sketches are merged after the shuffle, so memory per date is bounded. Small days are
+    counted exactly (the sketch keeps individual hashes until it fills up) and large ones
+    with a relative standard error of about ``1.04 / sqrt(2 ** lg_config_k)`` (0.8% at 14).
     """
-    return orders.groupBy("order_date").agg(
-        _as_double(F.approx_count_distinct("order_customer_id", rsd)).alias("approx_customers")
-    )
+    sketch = F.hll_sketch_agg("order_customer_id", lg_config_k)
+    return orders.groupBy("order_date").agg(_as_double(F.hll_sketch_estimate(sketch)).alias("approx_customers"))
 
 
 # ---------------------------------------------------------------------------------------
