@@ -91,7 +91,7 @@ def test_line_stats(spark):
         "src_file string, line_no int, line string",
     )
     got = {r[0]: tuple(r[1:]) for r in spark_rows(text.line_stats_per_file(lines))}
-    # tokens: "" -> 1, " \t " -> 1 -> 2 (an empty token and the tab), "a b" -> 2, "😀😀" -> 1
+    # tokens: "" -> 1, " <TAB> " -> 2 (an empty token and the tab), "a b" -> 2, "😀😀" -> 1
     assert got["f"] == (4, 1, 1, 3, 6)
     assert got["g"] == (1, 0, 0, 1, 1)
 
