@@ -32,7 +32,7 @@ def csv_fields_cover(raw: Column, line: Column) -> Column:
     ``fields + sum(len(field)) == len(line) + 1``. Anything skipped by the matcher, such as
     an unterminated quote or text after a closing quote, breaks the equality.
     """
-    covered = F.aggregate(raw, F.lit(0), lambda acc, f: acc + F.length(f))
+    covered = F.length(F.array_join(raw, ""))
     return (F.size(raw) + covered) == (F.length(line) + 1)
 
 

@@ -188,10 +188,10 @@ def top_n_products_daily(orders: DataFrame, items: DataFrame, n: int = 5) -> Dat
 
 
 def _product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
-    return join_dimension(
-        products.select("product_id", F.col("product_category_id").alias("category_id")),
-        categories,
-        "category_id",
+    # Category ids are unique, so the map has at most one row per product and the single
+    # size check made when it is joined to the facts bounds it.
+    return products.select("product_id", F.col("product_category_id").alias("category_id")).join(
+        categories, "category_id"
     )
 
 
