@@ -267,26 +267,21 @@ def revenue_by_customer_state(orders: DataFrame, items: DataFrame, customers: Da
 
 
 def customer_lifetime_value(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Per customer: orders placed (any status) and revenue of COMPLETE or CLOSED orders."""
-    unique_orders = distinct_orders(orders)
-    placed = unique_orders.groupBy(F.col("order_customer_id").alias("customer_id")).agg(
-        F.count(F.lit(1)).alias("orders")
-    )
-    revenue = (
-        unique_orders.where(F.col("order_status").isin(list(REPORTED_STATUSES)))
-        .join(order_totals(items), "order_id")
-        .groupBy(F.col("order_customer_id").alias("customer_id"))
-        .agg(F.sum("revenue").alias("rev"))
+    """Per customer: orders placed (any status) and revenue of COMPLETE or CLOSED orders.
+
+    Distinct orders meet their item totals in one left join on the shared order-id
+    partitioning, and one aggregation per customer yields both figures, so orders and items
+    are each read and shuffled once.
+    """
+    per_order = distinct_orders(orders).join(order_totals(items), "order_id", "left")
+    reported = F.col("order_status").isin(list(REPORTED_STATUSES))
+    per_customer = per_order.groupBy(F.col("order_customer_id").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.when(reported, F.col("revenue"))).alias("rev")
     )
-    return (
-        customers.select("customer_id")
-        .join(placed, "customer_id", "left")
-        .join(revenue, "customer_id", "left")
-        .select(
-            "customer_id",
-            F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
-            _as_double(F.coalesce(F.col("rev"), F.lit(0))).alias("revenue"),
-        )
+    return customers.select("customer_id").join(per_customer, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
+        _as_double(F.coalesce(F.col("rev"), F.lit(0))).alias("revenue"),
     )
 
 
@@ -340,9 +335,11 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
         fold_text(F.col("customer_email")).alias("email"),
         "customer_id",
     )
+    # Customer ids are unique, so counting rows counts ids, combined map-side even for a
+    # name and email shared by a large share of the customers.
     return (
         keyed.groupBy("fname", "lname", "email")
-        .agg(F.count_distinct("customer_id").alias("ids"), F.min("customer_id").alias("first_id"))
+        .agg(F.count("customer_id").alias("ids"), F.min("customer_id").alias("first_id"))
         .where(F.col("ids") >= 2)
     )
 
