@@ -1,7 +1,6 @@
 """Relational building blocks shared by the analyses."""
 
 from quarry.operators.counting import count_by_key, distinct_count_by_group
-from quarry.operators.dedupe import distinct_on_partition_key
 from quarry.operators.graph import components_via_keys
 from quarry.operators.joins import bounded_broadcast, join_dimension, without_match
 from quarry.operators.ranking import rank_at_most, top_k
@@ -11,7 +10,6 @@ __all__ = [
     "components_via_keys",
     "count_by_key",
     "distinct_count_by_group",
-    "distinct_on_partition_key",
     "join_dimension",
     "rank_at_most",
     "top_k",

@@ -13,11 +13,12 @@ Inputs are DataFrames with the column names of the shop's tables:
 Money is summed as an exact decimal and turned into a double only at the end, so totals do
 not depend on the order in which tasks add them up.
 
-Shape of the plans: items are reduced to one row per order right after the shuffle by order
-id (an aggregation combined map-side), so the join with orders carries one row per order
-instead of one per item, and both sides of that join share one hash partitioning. Products
-and categories are joined as checked broadcasts after aggregation, when only a few rows per
-product are left. Distinct counts over hot groups go through two balanced aggregations.
+Shape of the plans: copies are dropped and sums are taken with aggregations combined
+map-side, so a hot order, customer, status or group of copies reaches each shuffle as one
+row per task. Items are reduced to one row per order before they meet the orders, so that
+join is one-to-one and reuses the partitioning by order id. Products and categories are
+joined as checked broadcasts after aggregation, when only a few rows per product are left.
+Distinct counts over hot groups go through two balanced aggregations.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import calendar_month
 from quarry.functions.text import fold_text
 from quarry.operators.counting import distinct_count_by_group
-from quarry.operators.dedupe import distinct_on_partition_key
 from quarry.operators.graph import components_via_keys
 from quarry.operators.joins import join_dimension, without_match
 from quarry.operators.ranking import rank_at_most
@@ -50,19 +50,26 @@ def _with_status(orders: DataFrame, statuses: Sequence[str] | None) -> DataFrame
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per order id, hash-partitioned by it (rows sharing an id are copies)."""
-    return distinct_on_partition_key(orders, "order_id", ["order_id"])
+    """One row per order id (rows sharing an id are copies).
+
+    Copies are dropped map-side before the shuffle, so even a row repeated a billion times
+    reaches the shuffle at most once per task; the result is hash-partitioned by order id,
+    which a following join on order id reuses.
+    """
+    return orders.dropDuplicates(["order_id"])
 
 
 def distinct_items(items: DataFrame) -> DataFrame:
-    """One row per item id, hash-partitioned by order id (rows sharing an id are copies)."""
-    return distinct_on_partition_key(items, "order_item_order_id", ["order_item_id"])
+    """One row per item id (rows sharing an id are copies), copies dropped map-side."""
+    return items.dropDuplicates(["order_item_id"])
 
 
 def order_totals(items: DataFrame, distinct: bool = True) -> DataFrame:
     """Per order id: ``revenue`` (exact sum of subtotals, null if all are null), ``items``, ``units``.
 
-    With ``distinct`` each item row counts once; otherwise every copy counts.
+    With ``distinct`` each item row counts once; otherwise every copy counts. The sums are
+    combined map-side, so an order holding a large share of all items still reaches the
+    shuffle as one row per task, and the result is one row per order.
     """
     src = distinct_items(items) if distinct else items
     return src.groupBy(F.col("order_item_order_id").alias("order_id")).agg(
@@ -75,14 +82,22 @@ def order_totals(items: DataFrame, distinct: bool = True) -> DataFrame:
 def orders_with_totals(
     orders: DataFrame, items: DataFrame, statuses: Sequence[str] | None = REPORTED_STATUSES
 ) -> DataFrame:
-    """Distinct orders of the given statuses that have items, with their totals."""
+    """Distinct orders of the given statuses that have items, with their totals.
+
+    Both sides hold one row per order id and share the hash partitioning on it, so the join
+    is one-to-one and needs no further shuffle.
+    """
     return distinct_orders(_with_status(orders, statuses)).join(order_totals(items), "order_id")
 
 
 def matched_items(
     orders: DataFrame, items: DataFrame, statuses: Sequence[str] | None = REPORTED_STATUSES
 ) -> DataFrame:
-    """Distinct items of distinct orders of the given statuses, with the order's columns."""
+    """Distinct items of distinct orders of the given statuses, with the order's columns.
+
+    The item side of this join is partitioned by order id; adaptive execution splits the
+    partition of an order holding a large share of all items across several tasks.
+    """
     its = distinct_items(items).withColumnRenamed("order_item_order_id", "order_id")
     return distinct_orders(_with_status(orders, statuses)).join(its, "order_id")
 
@@ -97,13 +112,15 @@ def daily_revenue(orders: DataFrame, items: DataFrame, statuses: Sequence[str] |
 
     Every order row is matched with every item of its order id, so a repeated order row
     counts its items again; ``statuses`` limits the orders (``None`` keeps all of them).
+    Both sides are reduced before they meet: items to one total per order, order rows to
+    one row per (order, date) with the number of copies, which multiplies the total.
     """
     per_order = order_totals(items, distinct=False)
+    copies = _with_status(orders, statuses).groupBy("order_id", "order_date").agg(F.count(F.lit(1)).alias("copies"))
     return (
-        _with_status(orders, statuses)
-        .join(per_order, "order_id")
+        copies.join(per_order, "order_id")
         .groupBy("order_date")
-        .agg(_as_double(F.sum("revenue")).alias("total_rev"))
+        .agg(_as_double(F.sum(F.col("revenue") * F.col("copies"))).alias("total_rev"))
         .orderBy("order_date")
     )
 
