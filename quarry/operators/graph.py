@@ -1,4 +1,13 @@
-"""Connected components of records linked through shared keys."""
+"""Connected components of records linked through shared keys.
+
+The components are found with the alternating large-star / small-star algorithm of Kiveris,
+Lattanzi, Mirrokni, Rastogi and Vassilvitskii ("Connected Components in MapReduce and
+Beyond", 2014). Edges are kept as pairs ``(a, b)`` with ``a > b``. Both steps replace edges
+by edges to the smallest node of a neighbourhood, so connectivity is preserved while every
+component shrinks towards a star around its smallest node; the number of rounds grows with
+the square of the logarithm of the component size at worst, and each round moves each edge
+a constant number of times.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +17,39 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint_dir
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Directed pairs ``(u, v)`` for every undirected edge, in both directions."""
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+
+
+def large_star(edges: DataFrame) -> DataFrame:
+    """Links every neighbour larger than a node to the smallest node of that neighbourhood."""
+    d = _both_ways(edges)
+    smallest = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return d.join(smallest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """Links a node and its smaller neighbours to the smallest of those neighbours."""
+    smaller = _both_ways(edges).where(F.col("v") < F.col("u"))
+    smallest = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    moved = smaller.join(smallest, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("a"), F.col("m").alias("b"))
+    own = smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(own).distinct()
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every edge joins a leaf to a centre: no centre is also a leaf, and every
+    leaf has exactly one edge. Then each star is a whole component around its smallest node."""
+    leaves = edges.select(F.col("a").alias("n"))
+    centres = edges.select(F.col("b").alias("n")).distinct()
+    if leaves.join(centres, "n").limit(1).count() > 0:
+        return False
+    return edges.groupBy("a").count().where(F.col("count") > 1).limit(1).count() == 0
+
+
 def components_via_keys(edges: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 10_000) -> DataFrame:
     """Smallest node id reachable from each node, where nodes sharing a key are linked.
 
@@ -15,31 +57,32 @@ def components_via_keys(edges: DataFrame, node: str = "node", key: str = "key",
     Nodes that share a key are linked, and components are taken transitively. Returns one
     row per node that appears in ``edges``: ``node``, ``component``.
 
-    Labels start as the node's own id. Each round, every key takes the smallest label of its
-    nodes (an aggregation combined map-side, so a key shared by a third of the nodes costs
-    one row per task), and every node takes the smallest label among its keys. Labels only
-    shrink, so the round in which their sum stops changing is the fixed point. Each round's
-    labels are checkpointed to the shared checkpoint folder, which bounds the lineage and
-    lets the job resume from the last round when executors are lost.
+    Each key first becomes a star: all its nodes are linked to its smallest node (an
+    aggregation combined map-side, so a key shared by a third of the nodes costs one row per
+    task, and no pairs within a key are ever formed). Then large-star and small-star rounds
+    alternate until the edges form one star per component. Every round's edges are
+    checkpointed to the shared checkpoint folder, which bounds the lineage and lets the job
+    resume from the last round when executors are lost.
     """
     checkpoint_dir(edges.sparkSession)
-    links = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint()
-    labels = links.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    total = _label_sum(labels)
+    links = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
+    centres = links.groupBy("key").agg(F.min("node").alias("centre"))
+    pairs = (
+        links.join(centres, "key")
+        .where(F.col("node") != F.col("centre"))
+        .select(F.col("node").alias("a"), F.col("centre").alias("b"))
+        .distinct()
+        .checkpoint()
+    )
     for _ in range(max_rounds):
-        per_key = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        relabelled = (
-            links.join(per_key, "key").groupBy("node").agg(F.min("key_label").alias("label")).checkpoint()
-        )
-        new_total = _label_sum(relabelled)
-        labels = relabelled
-        if new_total == total:
+        if _is_star_forest(pairs):
             break
-        total = new_total
+        pairs = large_star(pairs).checkpoint()
+        pairs = small_star(pairs).checkpoint()
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
-
-
-def _label_sum(labels: DataFrame):
-    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+    nodes = links.select("node").distinct()
+    leaf_of = pairs.select(F.col("a").alias("node"), F.col("b").alias("centre"))
+    return nodes.join(leaf_of, "node", "left").select(
+        F.col("node").alias(node), F.coalesce(F.col("centre"), F.col("node")).alias("component")
+    )

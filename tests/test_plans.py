@@ -131,6 +131,47 @@ def test_customer_identity_groups_long_chain(spark):
     assert {r[0]: (r[1], r[2]) for r in got} == expected
 
 
+def test_components_on_a_long_path(spark):
+    from quarry.operators.graph import components_via_keys
+
+    # A path of 300 nodes where node i and i + 1 share key i, numbered so that the smallest
+    # id sits in the middle of the path.
+    order = list(range(150, 300)) + list(range(0, 150))
+    edges = [(order[i], f"k{i}") for i in range(299)] + [(order[i + 1], f"k{i}") for i in range(299)]
+    df = spark.createDataFrame(edges, "node bigint, key string")
+    got = {r[0]: r[1] for r in components_via_keys(df).collect()}
+    assert got == {n: 0 for n in range(300)}
+
+
+def test_components_match_union_find_on_random_graphs(spark):
+    import random
+
+    from quarry.operators.graph import components_via_keys
+
+    rng = random.Random(11)
+    edges = [(rng.randrange(400), f"k{k}") for k in range(300) for _ in range(rng.randint(1, 3))]
+    edges += [(n, "shared") for n in range(0, 400, 7)]  # one key carried by many nodes
+    got = {r[0]: r[1] for r in components_via_keys(spark.createDataFrame(edges, "node bigint, key string")).collect()}
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first = {}
+    for n, k in edges:
+        find(n)
+        if k in first:
+            a, b = find(n), find(first[k])
+            parent[max(a, b)] = min(a, b)
+        else:
+            first[k] = n
+    assert got == {n: find(n) for n in parent}
+
+
 def _union_find(data):
     parent = {r[0]: r[0] for r in data}
 
