@@ -16,7 +16,13 @@ monthly-crime-counts       INCIDENTS OUTPUT
 top-crime-types-ranked     INCIDENTS OUTPUT
 top-crime-types-limit      INCIDENTS OUTPUT
 word-count                 PROFILE INPUT OUTPUT
+parse-incidents            LINES RECORDS_TABLE QUARANTINE_TABLE
+upsert-incidents           LINES TABLE_PATH
+dedupe-orders              ORDERS TABLE
 =========================  ==========================================================
+
+``LINES`` is a Parquet table of raw incident lines ``(src_file, line_no, line)``; tables
+named ``*_TABLE`` or ``TABLE`` are catalog tables, replaced by each run.
 """
 
 from __future__ import annotations
@@ -29,6 +35,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import incidents, retail, text
 from quarry.schemas import CRIME_HEADER, CUSTOMER_NAME_FIELDS, ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA
+from quarry.sinks import incident_table
 from quarry.sinks.files import (
     FAIL_IF_EXISTS,
     OVERWRITE,
@@ -39,6 +46,7 @@ from quarry.sinks.files import (
     write_row_text,
 )
 from quarry.sources.catalog import scan_catalog_table, sql_over_views
+from quarry.sources.incidents import rejected_lines, typed_records
 from quarry.sources.text import scan_delimited_typed, scan_fields_by_position, scan_text, scan_text_with_source
 
 # Session settings per run profile: "dev" runs in this process, "prod" takes the cluster
@@ -138,6 +146,27 @@ def word_count_job(spark: SparkSession, input_path: str, output: str) -> None:
     write_lines(result.select(F.concat_ws("\t", "word", F.col("cnt").cast("string"))), output, OVERWRITE)
 
 
+def parse_incidents_job(spark: SparkSession, lines_path: str, records_table: str, quarantine_table: str) -> None:
+    """Typed incident records into one catalog table and rejected lines, with the reason, into
+    another; header lines are dropped wherever they occur."""
+    lines = spark.read.parquet(lines_path)
+    typed_records(lines).write.mode("overwrite").saveAsTable(records_table)
+    rejected_lines(lines).write.mode("overwrite").saveAsTable(quarantine_table)
+
+
+def upsert_incidents_job(spark: SparkSession, lines_path: str, table: str) -> int:
+    """Upserts the newest version of every incident in a batch of lines into ``table``;
+    a stored version newer than the incoming one is kept. Returns the slice written."""
+    lines = spark.read.parquet(lines_path)
+    batch = incidents.newest_versions(incidents.valid_versions(lines), incidents.line_number_ref(F.col("line_no")))
+    return incident_table.upsert(spark, batch, table)
+
+
+def dedupe_orders_job(spark: SparkSession, orders_path: str, table: str) -> None:
+    """Orders without exact repeated rows, written as a catalog table."""
+    retail.dedupe_orders(read_orders(spark, orders_path)).write.mode("overwrite").saveAsTable(table)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quarry.jobs", description="Run one report program.")
     sub = parser.add_subparsers(dest="program", required=True)
@@ -150,6 +179,9 @@ def main(argv: list[str] | None = None) -> int:
         ("top-crime-types-ranked", ["incidents", "output"]),
         ("top-crime-types-limit", ["incidents", "output"]),
         ("word-count", ["profile", "input", "output"]),
+        ("parse-incidents", ["lines", "records_table", "quarantine_table"]),
+        ("upsert-incidents", ["lines", "table"]),
+        ("dedupe-orders", ["orders", "table"]),
     ]:
         p = sub.add_parser(name)
         for a in args:
@@ -172,6 +204,12 @@ def main(argv: list[str] | None = None) -> int:
         top_crime_types_limit_job(spark, ns.incidents, ns.output)
     elif ns.program == "word-count":
         word_count_job(spark, ns.input, ns.output)
+    elif ns.program == "parse-incidents":
+        parse_incidents_job(spark, ns.lines, ns.records_table, ns.quarantine_table)
+    elif ns.program == "upsert-incidents":
+        upsert_incidents_job(spark, ns.lines, ns.table)
+    elif ns.program == "dedupe-orders":
+        dedupe_orders_job(spark, ns.orders, ns.table)
     return 0
 
 

@@ -77,41 +77,57 @@ def top_crime_types_limit(
     return top_k(type_counts_at(lines, location, header), [F.col("cnt").desc(), F.col("crime_type").asc()], k)
 
 
+# Fields of an incident version, ordering key first: Updated On, then file and line.
+VERSION_FIELDS = ["updated_on", "src_file", "line_ref", "date", "primary_type", "location_description", "arrest"]
+LATEST_COLUMNS = ["id", "date", "primary_type", "location_description", "arrest", "updated_on", "versions"]
+
+
+def _arrest(text: Column) -> Column:
+    return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
+
+
+def newest_versions(records: DataFrame, line_ref: Column) -> DataFrame:
+    """Per incident id: the fields of its newest version and the number of versions.
+
+    ``records`` are dated record lines with an integer ``_id``; ``line_ref`` orders lines
+    within a file when Updated On ties. The newest version is a struct maximum, which
+    combines map-side like any maximum, so an incident republished many times stays cheap.
+    """
+    version = F.struct(
+        F.col("updated_ts").alias("updated_on"),
+        F.col("src_file"),
+        line_ref.alias("line_ref"),
+        F.col("ts").alias("date"),
+        F.col("primary_type"),
+        F.col("location_description"),
+        _arrest(F.col("arrest")).alias("arrest"),
+    )
+    return (
+        records.groupBy(F.col("_id").alias("id"))
+        .agg(F.max(version).alias("v"), F.count(F.lit(1)).alias("versions"))
+        .select("id", *[F.col(f"v.{c}").alias(c) for c in VERSION_FIELDS], "versions")
+    )
+
+
+def line_number_ref(line_no: Column) -> Column:
+    """A line number as text that sorts like the number."""
+    return F.lpad(line_no.cast("string"), 10, "0")
+
+
+def valid_versions(lines: DataFrame, header: str = CRIME_HEADER, keep: tuple[str, ...] = ("src_file", "line_no")) -> DataFrame:
+    """Record lines with an integer ID and both dates readable, with ``_id``, ``ts``, ``updated_ts``."""
+    recs = dated_records(record_lines(lines, header, keep=keep)).withColumn("_id", integer_or_null(F.col("id")))
+    return recs.where(F.col("_id").isNotNull())
+
+
 def latest_crime_records(lines: DataFrame, header: str = CRIME_HEADER) -> DataFrame:
     """The current version of every incident and how many versions it has.
 
     The current version is the valid record line with the greatest Updated On, ties going to
-    the greatest ``(src_file, line_no)``. One aggregation per incident id picks it with a
-    struct maximum, which combines map-side like any other maximum.
+    the greatest ``(src_file, line_no)``.
     """
-    recs = dated_records(record_lines(lines, header)).withColumn("_id", integer_or_null(F.col("id")))
-    latest = F.max(
-        F.struct(
-            F.col("updated_ts"),
-            F.col("src_file"),
-            F.col("line_no"),
-            F.col("ts"),
-            F.col("primary_type"),
-            F.col("location_description"),
-            F.col("arrest"),
-        )
-    ).alias("v")
-    return (
-        recs.where(F.col("_id").isNotNull())
-        .groupBy(F.col("_id").alias("id"))
-        .agg(latest, _count("versions"))
-        .select(
-            "id",
-            F.col("v.ts").alias("date"),
-            F.col("v.primary_type").alias("primary_type"),
-            F.col("v.location_description").alias("location_description"),
-            F.when(F.col("v.arrest") == "true", F.lit(True))
-            .when(F.col("v.arrest") == "false", F.lit(False))
-            .alias("arrest"),
-            F.col("v.updated_ts").alias("updated_on"),
-            "versions",
-        )
-    )
+    versions = newest_versions(valid_versions(lines, header), line_number_ref(F.col("line_no")))
+    return versions.select(*LATEST_COLUMNS)
 
 
 def monthly_crime_counts_by_location(lines: DataFrame, header: str = CRIME_HEADER) -> DataFrame:

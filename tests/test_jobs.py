@@ -152,3 +152,67 @@ def test_profiles():
     assert set(jobs.PROFILES) == {"dev", "prod"}
     with pytest.raises(ValueError):
         jobs.session("staging")
+
+
+def _lines_table(spark, files: dict[str, list[str]]):
+    rows = [(name, i + 1, line) for name, lines in files.items() for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "src_file string, line_no int, line string")
+
+
+def test_parse_incidents_writes_records_and_quarantine(spark, scratch):
+    from fixtures import crime_line
+    from quarry.schemas import CRIME_HEADER
+
+    # Made-up export with a cut line, a bad date, a stray quote and an empty line.
+    lines = crime_file_lines() + [
+        "3000000001,AA1,01/05/2015 07:44",
+        crime_line(99, "2015-01-05 19:44", "THEFT", "STREET"),
+        'x,"y',
+        "",
+        CRIME_HEADER,
+    ]
+    path = os.path.join(scratch, "lines")
+    _lines_table(spark, {"f.csv": lines}).write.parquet(path)
+    jobs.parse_incidents_job(spark, path, "quarry_parsed_records", "quarry_parse_rejects")
+    try:
+        assert spark.table("quarry_parsed_records").count() == len(crime_file_lines()) - 1
+        reasons = sorted(r.reason for r in spark.table("quarry_parse_rejects").collect())
+        assert reasons == ["empty", "fields", "fields", "value"]
+    finally:
+        spark.sql("DROP TABLE IF EXISTS quarry_parsed_records")
+        spark.sql("DROP TABLE IF EXISTS quarry_parse_rejects")
+
+
+def test_upsert_incidents_never_replaces_newer_version(spark, scratch):
+    from compare import same_bag, spark_rows
+    from fixtures import crime_line
+    from quarry.plans import incidents
+    from quarry.sinks import incident_table
+
+    first = {"a.csv": crime_file_lines()}
+    second = {
+        "b.csv": [
+            crime_file_lines()[0],
+            crime_line(1, "01/05/2015 07:44:00 PM", "BURGLARY", "RESIDENCE", updated="03/01/2017 01:00:00 PM"),
+            crime_line(2, "01/05/2015 07:44:00 PM", "ARSON", "RESIDENCE", updated="01/01/2015 01:00:00 PM"),
+        ]
+    }
+    table = os.path.join(scratch, "current")
+    for i, batch in enumerate((first, second)):
+        path = os.path.join(scratch, f"batch{i}")
+        _lines_table(spark, batch).write.parquet(path)
+        assert jobs.upsert_incidents_job(spark, path, table) == i
+    got = spark_rows(incident_table.current_incidents(spark, table))
+    expected = spark_rows(incidents.latest_crime_records(_lines_table(spark, {**first, **second})))
+    assert same_bag(got, expected)
+    by_id = {r[0]: r for r in got}
+    assert by_id[1][2] == "BURGLARY" and by_id[2][2] == "THEFT" and by_id[2][6] == 2
+
+
+def test_dedupe_orders_job_writes_a_table(spark, scratch):
+    orders = write_lines(scratch, "orders", ORDERS + ORDERS[:2])
+    jobs.dedupe_orders_job(spark, orders, "quarry_unique_orders")
+    try:
+        assert spark.table("quarry_unique_orders").count() == len(ORDERS)
+    finally:
+        spark.sql("DROP TABLE IF EXISTS quarry_unique_orders")
