@@ -113,10 +113,16 @@ def daily_revenue(orders: DataFrame, items: DataFrame, statuses: Sequence[str] |
     Every order row is matched with every item of its order id, so a repeated order row
     counts its items again; ``statuses`` limits the orders (``None`` keeps all of them).
     Both sides are reduced before they meet: items to one total per order, order rows to
-    one row per (order, date) with the number of copies, which multiplies the total.
+    one row per order with the number of copies, which multiplies the total. Rows sharing
+    an order id are copies, so the date of any of them is the order's date; a group of
+    copies is collapsed map-side and the join reuses the partitioning by order id.
     """
     per_order = order_totals(items, distinct=False)
-    copies = _with_status(orders, statuses).groupBy("order_id", "order_date").agg(F.count(F.lit(1)).alias("copies"))
+    copies = (
+        _with_status(orders, statuses)
+        .groupBy("order_id")
+        .agg(F.first("order_date").alias("order_date"), F.count(F.lit(1)).alias("copies"))
+    )
     return (
         copies.join(per_order, "order_id")
         .groupBy("order_date")
