@@ -328,6 +328,24 @@ def order_value_quantiles_approx(orders: DataFrame, items: DataFrame, accuracy:
     )
 
 
+def monthly_new_customers(orders: DataFrame) -> DataFrame:
+    """Customers whose first order falls in each calendar month: ``month, new_customers``.
+
+    A customer's first order is its smallest non-null order date over orders of any status
+    (dates compare as text, which orders ``YYYY-MM-DD`` dates by time). The minimum per
+    customer is combined map-side, so a customer placing a large share of all orders costs
+    one row per task.
+    """
+    first = (
+        orders.where(F.col("order_date").isNotNull())
+        .groupBy("order_customer_id")
+        .agg(F.min("order_date").alias("first_date"))
+    )
+    return first.groupBy(calendar_month(F.col("first_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("new_customers")
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Customers
 # ---------------------------------------------------------------------------------------

@@ -145,6 +145,10 @@ def distinct_customers_daily_approx(spark: SparkSession, base: str) -> DataFrame
     return retail.distinct_customers_daily_approx(_orders(spark, base))
 
 
+def monthly_new_customers(spark: SparkSession, base: str) -> DataFrame:
+    return retail.monthly_new_customers(_orders(spark, base))
+
+
 def order_value_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     return retail.order_value_quantiles_approx(_orders(spark, base), _items(spark, base))
 

@@ -1,5 +1,7 @@
 """Small hand-made inputs with known answers, covering the awkward cases.
 
+Every row here is made up for the tests: names, addresses and incidents are invented.
+
 Retail rows cover every status, a lower-case status, an order without items, an item
 without an order, an unknown product, two products with one name, two customers with one
 name and binary sort order. Incident rows cover a year boundary, a tie at rank 3, a
