@@ -8,12 +8,14 @@ on it cannot be pushed below it and re-evaluate the expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.functions.csv import csv_field, csv_fields_cover, csv_raw_fields
 from quarry.functions.dates import parse_us_timestamp
 from quarry.schemas import CRIME_COLUMNS, CRIME_FIELDS, CRIME_HEADER
+from quarry.sources.text import scan_quoted_csv
 
 N_FIELDS = len(CRIME_FIELDS)
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -54,6 +56,19 @@ def record_lines(
     return parsed.where(_is_record(F.col(line))).select(*keep, *fields)
 
 
+def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Incident export files read with Spark's CSV parser: the 22 fields as strings.
+
+    A quicker alternative to splitting raw lines when the exports are known to be
+    well-formed. Empty fields are empty strings, as in ``record_lines``; it does not check
+    field counts or quotes (a short line reads as if its missing fields were empty), which
+    ``record_lines`` and ``rejected_lines`` do.
+    """
+    schema = StructType([StructField(c, StringType()) for c in CRIME_COLUMNS])
+    rows = scan_quoted_csv(spark, path, schema, CRIME_FIELDS)
+    return rows.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CRIME_COLUMNS])
+
+
 def integer_or_null(text: Column) -> Column:
     """A 64-bit integer written in decimal digits, null for anything else."""
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))

@@ -52,6 +52,40 @@ def scan_delimited_typed(
     )
 
 
+def scan_quoted_csv(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    schema: StructType,
+    header_fields: Sequence[str] | None = None,
+) -> DataFrame:
+    """CSV files whose fields may be double-quoted, read by Spark's CSV parser.
+
+    Inside quotes commas are data and a doubled quote is one quote. A quoted empty field is
+    an empty string; an unquoted empty field, trailing ones included, and a field missing
+    from a short line are null. When ``header_fields`` is given, every row equal to it is
+    removed, wherever it occurs (a header repeated in the middle of a file included),
+    rather than only each file's first.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    rows = (
+        spark.read.schema(schema)
+        .option("header", "false")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("emptyValue", "")
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(paths)
+    )
+    if header_fields is None:
+        return rows
+    is_header = F.lit(True)
+    for field, name in zip(schema.fieldNames(), header_fields):
+        is_header = is_header & (F.col(field) == F.lit(name))
+    return rows.where(~is_header)
+
+
 def fields_by_position(
     lines: DataFrame, fields: Sequence[tuple[str, int, str]], sep: str = ",", value: str = "value"
 ) -> DataFrame:

@@ -216,3 +216,18 @@ def test_dedupe_orders_job_writes_a_table(spark, scratch):
         assert spark.table("quarry_unique_orders").count() == len(ORDERS)
     finally:
         spark.sql("DROP TABLE IF EXISTS quarry_unique_orders")
+
+
+def test_quoted_csv_reader_matches_record_parser(spark, scratch):
+    from compare import same_bag, spark_rows
+    from quarry.sources.incidents import read_incident_csv, record_lines
+
+    lines = crime_file_lines()
+    # Made-up file: a header repeated mid-file and an empty quoted field.
+    extra = lines[1].replace("AA1,", '"",', 1)
+    path = write_lines(scratch, "crimes", lines + [lines[0], extra])
+    got = spark_rows(read_incident_csv(spark, path))
+    table = spark.createDataFrame([("f", i, l) for i, l in enumerate(lines + [lines[0], extra])], "src_file string, line_no int, line string")
+    expected = spark_rows(record_lines(table).drop("src_file", "line_no"))
+    assert same_bag(got, expected)
+    assert any(r[1] == "" for r in got)
