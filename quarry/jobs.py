@@ -17,6 +17,7 @@ top-crime-types-ranked     INCIDENTS OUTPUT
 top-crime-types-limit      INCIDENTS OUTPUT
 word-count                 PROFILE INPUT OUTPUT
 parse-incidents            LINES RECORDS_TABLE QUARANTINE_TABLE
+split-incidents            LINES OUTPUT
 upsert-incidents           LINES TABLE_PATH
 dedupe-orders              ORDERS TABLE
 =========================  ==========================================================
@@ -40,13 +41,14 @@ from quarry.sinks.files import (
     FAIL_IF_EXISTS,
     OVERWRITE,
     insert_overwrite,
+    refuse_overwriting_inputs,
     write_delimited,
     write_json_lines,
     write_lines,
     write_row_text,
 )
 from quarry.sources.catalog import scan_catalog_table, sql_over_views
-from quarry.sources.incidents import rejected_lines, typed_records
+from quarry.sources.incidents import record_lines, rejected_lines, typed_records
 from quarry.sources.text import scan_delimited_typed, scan_fields_by_position, scan_text, scan_text_with_source
 
 # Session settings per run profile: "dev" runs in this process, "prod" takes the cluster
@@ -154,6 +156,15 @@ def parse_incidents_job(spark: SparkSession, lines_path: str, records_table: str
     rejected_lines(lines).write.mode("overwrite").saveAsTable(quarantine_table)
 
 
+def split_incidents_job(spark: SparkSession, lines_path: str, output: str) -> None:
+    """Record lines split once into their 22 text fields, kept with file and line number,
+    as Parquet at ``output``. Every incident analysis accepts this in place of raw lines,
+    so repeated reports skip the per-line parsing."""
+    records = record_lines(spark.read.parquet(lines_path))
+    refuse_overwriting_inputs(records, output)
+    records.write.mode(OVERWRITE).parquet(output)
+
+
 def upsert_incidents_job(spark: SparkSession, lines_path: str, table: str) -> int:
     """Upserts the newest version of every incident in a batch of lines into ``table``;
     a stored version newer than the incoming one is kept. Returns the slice written."""
@@ -180,6 +191,7 @@ def main(argv: list[str] | None = None) -> int:
         ("top-crime-types-limit", ["incidents", "output"]),
         ("word-count", ["profile", "input", "output"]),
         ("parse-incidents", ["lines", "records_table", "quarantine_table"]),
+        ("split-incidents", ["lines", "output"]),
         ("upsert-incidents", ["lines", "table"]),
         ("dedupe-orders", ["orders", "table"]),
     ]:
@@ -206,6 +218,8 @@ def main(argv: list[str] | None = None) -> int:
         word_count_job(spark, ns.input, ns.output)
     elif ns.program == "parse-incidents":
         parse_incidents_job(spark, ns.lines, ns.records_table, ns.quarantine_table)
+    elif ns.program == "split-incidents":
+        split_incidents_job(spark, ns.lines, ns.output)
     elif ns.program == "upsert-incidents":
         upsert_incidents_job(spark, ns.lines, ns.table)
     elif ns.program == "dedupe-orders":

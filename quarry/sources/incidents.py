@@ -49,8 +49,13 @@ def record_lines(
     """Record lines with their 22 fields as unquoted strings named in snake case.
 
     Keeps those ``keep`` columns the input has, in front. Empty fields stay empty strings.
+    Input that is already split (it has the 22 field columns and no ``line`` column, as
+    written by the split-incidents program) passes through, so every analysis runs on raw
+    lines and on records split once alike.
     """
     keep = tuple(c for c in keep if c in lines.columns)
+    if line not in lines.columns and set(CRIME_COLUMNS) <= set(lines.columns):
+        return lines.select(*keep, *CRIME_COLUMNS)
     parsed = _with_raw_fields(drop_header_exact(lines, header, line), line)
     fields = [csv_field(F.col("_raw"), i).alias(name) for i, name in enumerate(CRIME_COLUMNS)]
     return parsed.where(_is_record(F.col(line))).select(*keep, *fields)

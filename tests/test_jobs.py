@@ -231,3 +231,21 @@ def test_quoted_csv_reader_matches_record_parser(spark, scratch):
     expected = spark_rows(record_lines(table).drop("src_file", "line_no"))
     assert same_bag(got, expected)
     assert any(r[1] == "" for r in got)
+
+
+def test_analyses_accept_records_split_once(spark, scratch):
+    from compare import same_bag, spark_rows
+    from quarry.plans import incidents
+
+    path, split = os.path.join(scratch, "lines"), os.path.join(scratch, "split")
+    _lines_table(spark, {"a.csv": crime_file_lines() + [""], "b.csv": crime_file_lines()}).write.parquet(path)
+    jobs.split_incidents_job(spark, path, split)
+    raw, records = spark.read.parquet(path), spark.read.parquet(split)
+    for analysis in (
+        incidents.monthly_crime_counts,
+        incidents.top_crime_types_ranked,
+        incidents.latest_crime_records,
+        incidents.crime_field_completeness,
+        incidents.yearly_crime_counts,
+    ):
+        assert same_bag(spark_rows(analysis(records)), spark_rows(analysis(raw))), analysis.__name__
