@@ -39,7 +39,7 @@ def csv_fields_cover(raw: Column, line: Column) -> Column:
 def csv_unquote(field: Column) -> Column:
     """Removes enclosing quotes and undoubles inner quotes; plain fields pass unchanged."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def csv_field(raw: Column, position: int) -> Column:

@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import month_key_from_us_date, parse_us_timestamp, year_month
+from quarry.functions.dates import month_key_from_us_date, year_month
 from quarry.operators.ranking import rank_at_most, top_k
 from quarry.schemas import CRIME_COLUMNS, CRIME_FIELDS, CRIME_HEADER
-from quarry.sources.incidents import dated_records, integer_or_null, record_lines
+from quarry.sources.incidents import dated_records, integer_or_null, record_lines, with_timestamps
 
 # The location the residence reports look at, and how many ranks they keep.
 RESIDENCE = "RESIDENCE"
@@ -116,8 +116,8 @@ def line_number_ref(line_no: Column) -> Column:
 
 def valid_versions(lines: DataFrame, header: str = CRIME_HEADER, keep: tuple[str, ...] = ("src_file", "line_no")) -> DataFrame:
     """Record lines with an integer ID and both dates readable, with ``_id``, ``ts``, ``updated_ts``."""
-    recs = dated_records(record_lines(lines, header, keep=keep)).withColumn("_id", integer_or_null(F.col("id")))
-    return recs.where(F.col("_id").isNotNull())
+    recs = with_timestamps(record_lines(lines, header, keep=keep), ident="id")
+    return recs.where(F.col("ts").isNotNull() & F.col("updated_ts").isNotNull() & F.col("_id").isNotNull())
 
 
 def latest_crime_records(lines: DataFrame, header: str = CRIME_HEADER) -> DataFrame:
@@ -263,8 +263,7 @@ def crime_description_counts(lines: DataFrame, header: str = CRIME_HEADER) -> Da
 def top_crime_blocks(lines: DataFrame, k: int = 10, header: str = CRIME_HEADER) -> DataFrame:
     """Per year of occurrence, the blocks ranking ``k`` or better by incidents; ties kept."""
     counts = (
-        record_lines(lines, header)
-        .withColumn("ts", parse_us_timestamp(F.col("date")))
+        with_timestamps(record_lines(lines, header), updated=False)
         .where(F.col("ts").isNotNull())
         .groupBy(F.year("ts").alias("year"), F.col("block"))
         .agg(_count())
@@ -278,11 +277,8 @@ def incident_reclassifications(lines: DataFrame, header: str = CRIME_HEADER) ->
     Versions are ordered by Updated On, then ``(src_file, line_no)``. A group has two or
     more distinct types exactly when its smallest and largest type differ.
     """
-    recs = (
-        record_lines(lines, header)
-        .withColumn("_id", integer_or_null(F.col("id")))
-        .withColumn("updated_ts", parse_us_timestamp(F.col("updated_on")))
-        .where(F.col("_id").isNotNull() & F.col("updated_ts").isNotNull())
+    recs = with_timestamps(record_lines(lines, header), date=False, ident="id").where(
+        F.col("_id").isNotNull() & F.col("updated_ts").isNotNull()
     )
     order = F.struct(F.col("updated_ts"), F.col("src_file"), F.col("line_no"), F.col("primary_type"))
     return (

@@ -79,13 +79,26 @@ def integer_or_null(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
+def with_timestamps(records: DataFrame, date: bool = True, updated: bool = True, ident: str | None = None) -> DataFrame:
+    """Adds ``ts`` (from Date) and/or ``updated_ts`` (from Updated On), null where unreadable,
+    and ``_id`` (the integer in column ``ident``) when ``ident`` is given.
+
+    The values come out of a one-element generator, like the split fields, so a filter on
+    them is not pushed below it with the parsing inlined and run a second time.
+    """
+    parsed = []
+    if date:
+        parsed.append(parse_us_timestamp(F.col("date")).alias("ts"))
+    if updated:
+        parsed.append(parse_us_timestamp(F.col("updated_on")).alias("updated_ts"))
+    if ident:
+        parsed.append(integer_or_null(F.col(ident)).alias("_id"))
+    return records.select("*", F.inline(F.array(F.struct(*parsed))))
+
+
 def dated_records(records: DataFrame) -> DataFrame:
     """Record lines whose Date and Updated On both parse; adds ``ts`` and ``updated_ts``."""
-    return (
-        records.withColumn("ts", parse_us_timestamp(F.col("date")))
-        .withColumn("updated_ts", parse_us_timestamp(F.col("updated_on")))
-        .where(F.col("ts").isNotNull() & F.col("updated_ts").isNotNull())
-    )
+    return with_timestamps(records).where(F.col("ts").isNotNull() & F.col("updated_ts").isNotNull())
 
 
 def _empty_to_null(c: str) -> Column:
@@ -109,9 +122,8 @@ def typed_records(lines: DataFrame, header: str = CRIME_HEADER) -> DataFrame:
     A valid record has an integer ID and Date and Updated On in ``MM/dd/yyyy hh:mm:ss AM``.
     Empty fields are null; other values that fail to convert are null.
     """
-    recs = record_lines(lines, header)
-    recs = recs.withColumn("_id", integer_or_null(F.col("id")))
-    recs = dated_records(recs).where(F.col("_id").isNotNull())
+    recs = with_timestamps(record_lines(lines, header), ident="id")
+    recs = recs.where(F.col("ts").isNotNull() & F.col("updated_ts").isNotNull() & F.col("_id").isNotNull())
     ints = {"ward": "int", "community_area": "int", "x_coordinate": "bigint", "y_coordinate": "bigint", "year": "int"}
     doubles = {"latitude", "longitude"}
     cols = []
@@ -141,19 +153,21 @@ def rejected_lines(lines: DataFrame, header: str = CRIME_HEADER) -> DataFrame:
     CSV fields, unbalanced quotes included), ``value`` (ID not an integer, or Date or Updated
     On not in ``MM/dd/yyyy hh:mm:ss AM``).
     """
-    parsed = _with_raw_fields(drop_header_exact(lines, header), "line")
     raw = F.col("_raw")
-    bad_value = (
-        integer_or_null(csv_field(raw, 0)).isNull()
-        | parse_us_timestamp(csv_field(raw, 2)).isNull()
-        | parse_us_timestamp(csv_field(raw, 18)).isNull()
+    fields = _with_raw_fields(drop_header_exact(lines, header), "line").select(
+        "src_file",
+        "line_no",
+        "line",
+        _is_record(F.col("line")).alias("_ok"),
+        csv_field(raw, 0).alias("_id_text"),
+        csv_field(raw, 2).alias("date"),
+        csv_field(raw, 18).alias("updated_on"),
     )
+    checked = with_timestamps(fields, ident="_id_text")
+    bad_value = F.col("_id").isNull() | F.col("ts").isNull() | F.col("updated_ts").isNull()
     reason = (
         F.when(F.col("line") == "", F.lit("empty"))
-        .when(~_is_record(F.col("line")), F.lit("fields"))
+        .when(~F.col("_ok"), F.lit("fields"))
         .when(bad_value, F.lit("value"))
     )
-    return (
-        parsed.select("src_file", "line_no", "line", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    return checked.select("src_file", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
