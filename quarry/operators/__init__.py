@@ -2,6 +2,7 @@
 
 from quarry.operators.counting import count_by_key, distinct_count_by_group
 from quarry.operators.graph import components_via_keys
+from quarry.operators.heavy_hitters import frequent_items
 from quarry.operators.joins import bounded_broadcast, join_dimension, without_match
 from quarry.operators.ranking import rank_at_most, top_k
 
@@ -10,6 +11,7 @@ __all__ = [
     "components_via_keys",
     "count_by_key",
     "distinct_count_by_group",
+    "frequent_items",
     "join_dimension",
     "rank_at_most",
     "top_k",

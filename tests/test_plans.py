@@ -292,3 +292,27 @@ def test_month_filter_reaches_the_scan(spark, sf001):
 
     plan = _plan(reports.daily_revenue_complete(spark, sf001))
     assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,COMPLETE)" in plan
+
+
+def test_frequent_items_with_tight_summaries(spark):
+    import random
+    from collections import Counter
+
+    from quarry.operators.heavy_hitters import frequent_items
+
+    # Made-up skewed stream: a few heavy items and a long tail, spread over several tasks,
+    # with small batches so every task trims its summary many times.
+    rng = random.Random(3)
+    values = [f"w{min(int(rng.paretovariate(1.1)), 5000)}" for _ in range(20000)] + [None] * 50
+    rng.shuffle(values)
+    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(6)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "200")
+    try:
+        got = {r["item"]: r["cnt"] for r in frequent_items(df, "v", share=0.02, counters=60).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    exact = Counter(v for v in values if v is not None)
+    n = sum(exact.values())
+    assert got == {w: c for w, c in exact.items() if c >= 0.02 * n}
+    assert len(got) >= 3
