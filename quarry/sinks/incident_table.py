@@ -15,41 +15,23 @@ state does not see versions that batch upserts wrote.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.incidents import LATEST_COLUMNS, VERSION_FIELDS
+from quarry.sinks import slices
 
-SLICE = "batch_id"
 ROW_COLUMNS = ["id", *VERSION_FIELDS, "versions"]
 
 
 def write_slice(rows: DataFrame, table: str, batch_id: int) -> None:
     """Writes the rows of one upsert as slice ``batch_id``."""
-    rows.select(*ROW_COLUMNS).write.mode("overwrite").parquet(os.path.join(table, f"{SLICE}={batch_id}"))
-
-
-def _slices(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(table)
-    except AnalysisException:
-        return None
-
-
-def _newest_rows(slices: DataFrame) -> DataFrame:
-    newest = F.max(F.struct(SLICE, *ROW_COLUMNS[1:])).alias("r")
-    return slices.groupBy("id").agg(newest).select("id", *[F.col(f"r.{c}").alias(c) for c in ROW_COLUMNS[1:]])
+    slices.write_slice(rows.select(*ROW_COLUMNS), table, batch_id)
 
 
 def current_rows(spark: SparkSession, table: str) -> DataFrame:
     """One row per incident id (all stored columns): the row of the newest slice holding it."""
-    slices = _slices(spark, table)
-    if slices is None:
-        raise FileNotFoundError(f"no incident table at {table}")
-    return _newest_rows(slices)
+    return slices.current_rows(spark, table, ["id"], ROW_COLUMNS[1:])
 
 
 def current_incidents(spark: SparkSession, table: str) -> DataFrame:
@@ -65,12 +47,13 @@ def upsert(spark: SparkSession, batch: DataFrame, table: str) -> int:
     version counts. The stored rows are first narrowed to the incidents of the batch, so
     only those are shuffled. Returns the number of the slice written.
     """
-    slices = _slices(spark, table)
-    if slices is None:
+    stored_slices = slices.read_slices(spark, table)
+    if stored_slices is None:
         write_slice(batch, table, 0)
         return 0
-    next_id = slices.agg(F.max(SLICE)).first()[0] + 1
-    stored = _newest_rows(slices.join(batch.select("id"), "id", "left_semi"))
+    next_id = stored_slices.agg(F.max(slices.SLICE)).first()[0] + 1
+    touched = stored_slices.join(batch.select("id"), "id", "left_semi")
+    stored = slices.newest_rows(touched, ["id"], ROW_COLUMNS[1:])
     incoming = F.struct(*[F.col(f"n.{c}").alias(c) for c in VERSION_FIELDS])
     kept = F.struct(*[F.col(f"o.{c}").alias(c) for c in VERSION_FIELDS])
     merged = (

@@ -2,6 +2,8 @@
 
 from quarry.streaming.jobs import (
     current_incidents,
+    current_monthly_crime_counts,
+    current_word_counts,
     landed_lines,
     landed_rows,
     matched_order_items,
@@ -17,6 +19,8 @@ from quarry.streaming.jobs import (
 
 __all__ = [
     "current_incidents",
+    "current_monthly_crime_counts",
+    "current_word_counts",
     "landed_lines",
     "landed_rows",
     "matched_order_items",
