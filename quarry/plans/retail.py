@@ -392,9 +392,10 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
     all present. Returns ``customer_id, group_id`` (smallest id of the group) and
     ``group_size``; a customer linked to nobody is a group of one.
     """
-    postal_parts = [fold_text(F.col(c)) for c in ("customer_fname", "customer_lname", "customer_street", "customer_zipcode")]
+    postal = ("customer_fname", "customer_lname", "customer_street", "customer_zipcode")
+    postal_parts = [fold_text(F.col(c)) for c in postal]
     postal_ok = F.lit(True)
-    for c in ("customer_fname", "customer_lname", "customer_street", "customer_zipcode"):
+    for c in postal:
         postal_ok = postal_ok & F.col(c).isNotNull()
     email_key = F.when(F.col("customer_email").isNotNull(), F.concat(F.lit("e\u0001"), F.col("customer_email")))
     postal_key = F.when(postal_ok, F.concat(F.lit("p\u0001"), F.concat_ws("\u0001", *postal_parts)))
