@@ -42,6 +42,16 @@ def csv_unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def csv_quotes_balanced(line: Column) -> Column:
+    """True when a line holds an even number of double quotes.
+
+    Quoted fields contribute their two enclosing quotes and doubled inner quotes, so a line
+    cut inside a quoted field is left with an odd number.
+    """
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    return (quotes % 2) == 0
+
+
 def csv_field(raw: Column, position: int) -> Column:
     """The unquoted field at zero-based ``position``, null when the line is shorter."""
     return csv_unquote(F.try_element_at(raw, F.lit(position + 1)))

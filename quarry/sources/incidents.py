@@ -1,9 +1,10 @@
 """Incident export lines turned into records.
 
 Raw lines arrive as ``(src_file, line_no, line)``. A *record line* is a line other than the
-header text that splits into exactly 22 CSV fields. Each line is matched by the splitting
-expression once: the parsed array is produced by a one-element generator, so later filters
-on it cannot be pushed below it and re-evaluate the expression.
+header text that splits into exactly 22 CSV fields. Spark's CSV parser splits every line
+and counts its fields; a quote count rules out lines cut inside a quoted field. Parsed
+values come out of one-element generators, so filters on them are not pushed below with
+the parsing inlined and evaluated a second time.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quarry.functions.csv import csv_field, csv_fields_cover, csv_raw_fields
+from quarry.functions.csv import csv_quotes_balanced
 from quarry.functions.dates import parse_us_timestamp
 from quarry.schemas import CRIME_COLUMNS, CRIME_FIELDS, CRIME_HEADER
 from quarry.sources.text import scan_quoted_csv
@@ -31,13 +32,32 @@ def drop_header_prefix(lines: DataFrame, prefix: str = "ID", line: str = "line")
     return lines.where(~F.col(line).startswith(F.lit(prefix)))
 
 
-def _with_raw_fields(lines: DataFrame, line: str) -> DataFrame:
-    raw = csv_raw_fields(F.col(line))
-    return lines.select("*", F.explode(F.array(raw)).alias("_raw"))
+# Spark's CSV parser reads each line: double quotes enclose fields and a doubled quote
+# inside them is one quote; leading and trailing spaces are kept. A line with more or fewer
+# than 22 fields is flagged in ``_malformed``.
+_CSV_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_malformed",
+}
+_FIELDS_DDL = ", ".join(f"`{c}` string" for c in CRIME_COLUMNS) + ", `_malformed` string"
 
 
-def _is_record(line: Column) -> Column:
-    return (F.size("_raw") == N_FIELDS) & csv_fields_cover(F.col("_raw"), line)
+def _split_fields(lines: DataFrame, line: str, keep: tuple[str, ...]) -> DataFrame:
+    """The 22 fields of every line plus ``_ok``: the line is a well-formed 22-field record.
+
+    The parser runs once per line, inside a one-element generator, so filters on its output
+    are not pushed below it with the parsing inlined. A line is well-formed when it is not
+    empty, its quotes are balanced (a line cut inside a quoted field is not) and the parser
+    found exactly 22 fields.
+    """
+    text = F.col(line)
+    parsed = F.from_csv(text, _FIELDS_DDL, _CSV_OPTIONS)
+    split = lines.select(*keep, line, F.inline(F.array(parsed)))
+    ok = (F.col(line) != "") & csv_quotes_balanced(F.col(line)) & F.col("_malformed").isNull()
+    return split.select(*keep, line, ok.alias("_ok"), *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CRIME_COLUMNS])
 
 
 def record_lines(
@@ -56,9 +76,8 @@ def record_lines(
     keep = tuple(c for c in keep if c in lines.columns)
     if line not in lines.columns and set(CRIME_COLUMNS) <= set(lines.columns):
         return lines.select(*keep, *CRIME_COLUMNS)
-    parsed = _with_raw_fields(drop_header_exact(lines, header, line), line)
-    fields = [csv_field(F.col("_raw"), i).alias(name) for i, name in enumerate(CRIME_COLUMNS)]
-    return parsed.where(_is_record(F.col(line))).select(*keep, *fields)
+    split = _split_fields(drop_header_exact(lines, header, line), line, tuple(c for c in keep if c != line))
+    return split.where(F.col("_ok")).select(*keep, *CRIME_COLUMNS)
 
 
 def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -153,17 +172,8 @@ def rejected_lines(lines: DataFrame, header: str = CRIME_HEADER) -> DataFrame:
     CSV fields, unbalanced quotes included), ``value`` (ID not an integer, or Date or Updated
     On not in ``MM/dd/yyyy hh:mm:ss AM``).
     """
-    raw = F.col("_raw")
-    fields = _with_raw_fields(drop_header_exact(lines, header), "line").select(
-        "src_file",
-        "line_no",
-        "line",
-        _is_record(F.col("line")).alias("_ok"),
-        csv_field(raw, 0).alias("_id_text"),
-        csv_field(raw, 2).alias("date"),
-        csv_field(raw, 18).alias("updated_on"),
-    )
-    checked = with_timestamps(fields, ident="_id_text")
+    fields = _split_fields(drop_header_exact(lines, header), "line", ("src_file", "line_no"))
+    checked = with_timestamps(fields, ident="id")
     bad_value = F.col("_id").isNull() | F.col("ts").isNull() | F.col("updated_ts").isNull()
     reason = (
         F.when(F.col("line") == "", F.lit("empty"))
