@@ -316,3 +316,19 @@ def test_frequent_items_with_tight_summaries(spark):
     n = sum(exact.values())
     assert got == {w: c for w, c in exact.items() if c >= 0.02 * n}
     assert len(got) >= 3
+
+
+def test_dimension_broadcast_only_within_its_bound(spark):
+    from quarry.operators.joins import join_dimension
+
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+    dim = spark.range(50).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = join_dimension(facts, dim, "k", max_rows=100)
+        large = join_dimension(facts, dim, "k", max_rows=10)
+        assert "BroadcastHashJoin" in _plan(small) and "SortMergeJoin" in _plan(large)
+        assert small.count() == large.count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
