@@ -18,11 +18,29 @@ def rank_at_most(
     """Rows whose rank by ``measure`` descending is ``k`` or better, ties kept.
 
     A row's rank is 1 plus the number of rows (in its partition) with a strictly greater
-    measure. Spark inserts a per-task group limit before the exchange, so each task sends on
-    at most its top ``k`` rows plus ties, even for an unpartitioned ranking.
+    measure; ``measure`` must not be null.
+
+    With ``partition_by``, a window ranks each partition; Spark inserts a per-task group
+    limit before the exchange, so each task sends on at most its top ``k`` rows plus ties.
+    Without it, no single task ranks everything: the ``k`` largest measures are taken with a
+    take-ordered (at most ``k`` values, read through a scalar subquery and sorted
+    descending), and every row at least as large as the smallest of them is kept. Such a
+    row's measure occurs in that list (any row with a strictly larger measure is among the
+    top ``k``), so its rank is the position of the measure's first occurrence in the list.
+    Ties at the boundary, however many, are kept in parallel.
     """
-    window = Window.partitionBy(*partition_by).orderBy(F.col(measure).desc())
-    return df.withColumn(rank_name, F.rank().over(window)).where(F.col(rank_name) <= k)
+    if partition_by:
+        window = Window.partitionBy(*partition_by).orderBy(F.col(measure).desc())
+        return df.withColumn(rank_name, F.rank().over(window)).where(F.col(rank_name) <= k)
+    top = (
+        df.select(measure)
+        .orderBy(F.col(measure).desc())
+        .limit(k)
+        .agg(F.sort_array(F.collect_list(measure), asc=False))
+        .scalar()
+    )
+    value = F.col(measure)
+    return df.where(value >= F.array_min(top)).withColumn(rank_name, F.array_position(top, value).cast("int"))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

@@ -284,7 +284,10 @@ def test_plan_shapes(spark, sf001):
     assert "TakeOrderedAndProject" in _plan(reports.top_crime_types_limit(spark, sf001))
     ranked = reports.top_crime_types_ranked(spark, sf001)
     ranked.collect()
-    assert "WindowGroupLimit" in _plan(ranked)
+    # No single-partition window: the ranking reads the top counts through a subquery.
+    assert "Window" not in _plan(ranked) and "Subquery" in _plan(ranked)
+    per_location = reports.top_crime_types_per_location(spark, sf001)
+    assert "WindowGroupLimit" in _plan(per_location)
 
 
 def test_month_filter_reaches_the_scan(spark, sf001):
@@ -332,3 +335,19 @@ def test_dimension_broadcast_only_within_its_bound(spark):
         assert small.count() == large.count() == 50
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_rank_at_most_matches_a_window_rank_with_heavy_ties(spark):
+    from pyspark.sql import Window
+
+    from quarry.operators.ranking import rank_at_most
+
+    # Made-up counts: 500 keys tied at the top, then a staircase with more ties.
+    rows = [(f"t{i}", 9) for i in range(500)] + [(f"s{i}", 9 - i // 3) for i in range(3, 30)]
+    df = spark.createDataFrame(rows, "key string, cnt bigint")
+    for k in (1, 3, 600, 10_000):
+        got = spark_rows(rank_at_most(df, "cnt", k))
+        window = Window.orderBy(F.col("cnt").desc())
+        expected = spark_rows(df.withColumn("rnk", F.rank().over(window)).where(F.col("rnk") <= k))
+        assert same_bag(got, expected), k
+    assert rank_at_most(df.limit(0), "cnt", 3).count() == 0
