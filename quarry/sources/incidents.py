@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quarry.functions.csv import csv_quotes_balanced
+from quarry.functions.csv import csv_field, csv_fields_cover, csv_quotes_balanced, csv_raw_fields
 from quarry.functions.dates import parse_us_timestamp
 from quarry.schemas import CRIME_COLUMNS, CRIME_FIELDS, CRIME_HEADER
 from quarry.sources.text import scan_quoted_csv
@@ -45,15 +45,24 @@ _CSV_OPTIONS = {
 _FIELDS_DDL = ", ".join(f"`{c}` string" for c in CRIME_COLUMNS) + ", `_malformed` string"
 
 
-def _split_fields(lines: DataFrame, line: str, keep: tuple[str, ...]) -> DataFrame:
+def _split_fields(lines: DataFrame, line: str, keep: tuple[str, ...], strict: bool = False) -> DataFrame:
     """The 22 fields of every line plus ``_ok``: the line is a well-formed 22-field record.
 
-    The parser runs once per line, inside a one-element generator, so filters on its output
-    are not pushed below it with the parsing inlined. A line is well-formed when it is not
-    empty, its quotes are balanced (a line cut inside a quoted field is not) and the parser
-    found exactly 22 fields.
+    The splitting runs once per line, inside a one-element generator, so filters on its
+    output are not pushed below it with the parsing inlined. By default Spark's CSV parser
+    splits the line; it is well-formed when it is not empty, its quotes are balanced (a line
+    cut inside a quoted field is not) and the parser found exactly 22 fields. A quote inside
+    an unquoted field is kept as data, as most CSV readers do. With ``strict`` a regular
+    expression splits the line instead and quotes are allowed only around whole fields, so
+    such a line is malformed; it is several times slower.
     """
     text = F.col(line)
+    if strict:
+        split = lines.select(*keep, line, F.explode(F.array(csv_raw_fields(text))).alias("_raw"))
+        raw = F.col("_raw")
+        ok = (F.size(raw) == N_FIELDS) & csv_fields_cover(raw, text)
+        fields = [F.coalesce(csv_field(raw, i), F.lit("")).alias(c) for i, c in enumerate(CRIME_COLUMNS)]
+        return split.select(*keep, line, ok.alias("_ok"), *fields)
     parsed = F.from_csv(text, _FIELDS_DDL, _CSV_OPTIONS)
     split = lines.select(*keep, line, F.inline(F.array(parsed)))
     ok = (F.col(line) != "") & csv_quotes_balanced(F.col(line)) & F.col("_malformed").isNull()
@@ -65,10 +74,12 @@ def record_lines(
     header: str = CRIME_HEADER,
     keep: tuple[str, ...] = ("src_file", "line_no"),
     line: str = "line",
+    strict: bool = False,
 ) -> DataFrame:
     """Record lines with their 22 fields as unquoted strings named in snake case.
 
     Keeps those ``keep`` columns the input has, in front. Empty fields stay empty strings.
+    ``strict`` rejects quotes inside unquoted fields (see ``_split_fields``).
     Input that is already split (it has the 22 field columns and no ``line`` column, as
     written by the split-incidents program) passes through, so every analysis runs on raw
     lines and on records split once alike.
@@ -76,7 +87,7 @@ def record_lines(
     keep = tuple(c for c in keep if c in lines.columns)
     if line not in lines.columns and set(CRIME_COLUMNS) <= set(lines.columns):
         return lines.select(*keep, *CRIME_COLUMNS)
-    split = _split_fields(drop_header_exact(lines, header, line), line, tuple(c for c in keep if c != line))
+    split = _split_fields(drop_header_exact(lines, header, line), line, tuple(c for c in keep if c != line), strict)
     return split.where(F.col("_ok")).select(*keep, *CRIME_COLUMNS)
 
 

@@ -48,8 +48,9 @@ lines = st.lists(st.text(alphabet=TRICKY, max_size=30), min_size=1, max_size=40)
 def test_csv_records_round_trip(spark, recs):
     text = [",".join(csv_encode(f) for f in rec) for rec in recs]
     df = spark.createDataFrame([("f", i, t) for i, t in enumerate(text)], "src_file string, line_no int, line string")
-    got = {r["line_no"]: [r[c] for c in CRIME_COLUMNS] for r in record_lines(df).collect()}
-    assert got == {i: rec for i, rec in enumerate(recs)}
+    for strict in (False, True):
+        got = {r["line_no"]: [r[c] for c in CRIME_COLUMNS] for r in record_lines(df, strict=strict).collect()}
+        assert got == {i: rec for i, rec in enumerate(recs)}
 
 
 @SETTINGS
@@ -57,8 +58,22 @@ def test_csv_records_round_trip(spark, recs):
 def test_csv_lines_of_other_widths_are_not_records(spark, recs):
     text = [",".join(csv_encode(f) for f in rec) for rec in recs]
     df = spark.createDataFrame([("f", i, t) for i, t in enumerate(text)], "src_file string, line_no int, line string")
-    kept = {r["line_no"] for r in record_lines(df).collect()}
-    assert kept == {i for i, rec in enumerate(recs) if len(rec) == 22}
+    for strict in (False, True):
+        kept = {r["line_no"] for r in record_lines(df, strict=strict).collect()}
+        assert kept == {i for i, rec in enumerate(recs) if len(rec) == 22}
+
+
+def test_strict_splitting_rejects_stray_quotes(spark):
+    # Made-up lines, each padded to 22 fields: a single quote inside an unquoted field, text
+    # after a closing quote, a well-formed quoted comma, and two quotes inside a plain field.
+    pad = "," * 19
+    lines = ['a,b"c,d' + pad, 'a,"b"c,d' + pad, 'a,"b,c",d' + pad, 'a,b""c,d' + pad]
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "src_file string, line_no int, line string")
+    strict = {r["line_no"]: r["case_number"] for r in record_lines(df, strict=True).collect()}
+    lenient = {r["line_no"]: r["case_number"] for r in record_lines(df).collect()}
+    assert strict == {2: "b,c"}
+    # The default keeps balanced stray quotes as data; an odd quote count is always rejected.
+    assert lenient == {1: '"b"c', 2: "b,c", 3: 'b""c'}
 
 
 @SETTINGS
