@@ -1,8 +1,11 @@
 """The analyses: retail revenue and data quality, incident reports, word statistics.
 
-Each function takes DataFrames and returns a DataFrame; none reads paths or runs actions.
+Each function takes DataFrames and returns a DataFrame and reads no paths. Most run no
+Spark job until the result is used; a few run small jobs while building their plan (the
+row-count check before a broadcast, the rounds of the customer linking, the first phase of
+the frequent-words search).
 Some analyses have a DuckDB statement of the same result next to them (``<name>.sql``),
-used by the tests as an independent check; ``reference_sql`` loads one.
+used by the tests as an independent check; ``duckdb_sql`` loads one.
 """
 
 from __future__ import annotations
@@ -12,12 +15,12 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str | None:
+def duckdb_sql(name: str) -> str | None:
     """The DuckDB statement stating the result of analysis ``name``, if one exists."""
     path = _HERE / f"{name}.sql"
     return path.read_text() if path.exists() else None
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_sql_names() -> list[str]:
     """Names of the analyses that have a DuckDB statement."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

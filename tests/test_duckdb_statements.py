@@ -13,7 +13,7 @@ import pytest
 
 from compare import bag_diff, same_bag, spark_rows
 from quarry import reports
-from quarry.plans import reference_sql, reference_sql_names
+from quarry.plans import duckdb_sql, duckdb_sql_names
 
 TABLES = ["shop_orders", "order_items", "products", "categories", "customers", "crime_lines", "text_lines"]
 FOLDERS = ["sf0.01", "odd"]
@@ -29,10 +29,10 @@ def duckdb_rows(folder: str, sql: str):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference_sql(spark, data_dir, name, folder):
+@pytest.mark.parametrize("name", duckdb_sql_names())
+def test_matches_duckdb_statement(spark, data_dir, name, folder):
     base = os.path.join(data_dir, folder)
-    cols, expected = duckdb_rows(base, reference_sql(name))
+    cols, expected = duckdb_rows(base, duckdb_sql(name))
     df = getattr(reports, name)(spark, base)
     assert df.columns == cols
     got = spark_rows(df)
