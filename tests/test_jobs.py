@@ -249,3 +249,15 @@ def test_analyses_accept_records_split_once(spark, scratch):
         incidents.yearly_crime_counts,
     ):
         assert same_bag(spark_rows(analysis(records)), spark_rows(analysis(raw))), analysis.__name__
+
+
+def test_inactive_customers_write_missing_names_as_null(spark, scratch):
+    # Made-up customers: one with an empty last name, which the positional reader reads as
+    # null; it sorts first and is written as the word null.
+    customers = write_lines(scratch, "customers", CUSTOMERS + ["9,Zed,,x,y"])
+    orders = write_lines(scratch, "orders", ORDERS)
+    out = os.path.join(scratch, "inactive")
+    jobs.inactive_customers_job(spark, customers, orders, out)
+    lines = read_parts(out)
+    assert lines[0] == "null, Zed"
+    assert lines[1:] == [f"{l}, {f}" for l, f in EXPECTED["inactive_customers"]]
