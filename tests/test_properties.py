@@ -5,11 +5,15 @@ Each property draws a batch of made-up inputs and checks all of them in one Spar
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 import regex
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import parse_us_timestamp
 from quarry.functions.text import fold_word, space_tokens, word_tokens
 from quarry.schemas import CRIME_COLUMNS
 from quarry.sources.incidents import record_lines
@@ -91,3 +95,30 @@ def test_word_runs_match_unicode_categories(spark, texts):
     got = [list(r.w) for r in df.select(F.transform(word_tokens(F.col("s")), fold_word).alias("w")).collect()]
     expected = [[w.lower() for w in regex.findall(r"[\p{L}\p{M}\p{Nd}]+", t)] for t in texts]
     assert got == expected
+
+
+US_LAYOUT = re.compile(r"[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M")
+
+
+def python_us_timestamp(text: str):
+    """The layout with two-digit fields, read by ``strptime``; None when it does not fit."""
+    if not US_LAYOUT.fullmatch(text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%m/%d/%Y %I:%M:%S %p")
+    except ValueError:
+        return None
+
+
+stamps = st.datetimes(min_value=dt.datetime(1900, 1, 1), max_value=dt.datetime(2100, 12, 31)).map(
+    lambda d: d.replace(microsecond=0).strftime("%m/%d/%Y %I:%M:%S %p")
+)
+near_misses = st.text(alphabet="0123456789/: APM", min_size=20, max_size=24)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(stamps, near_misses), min_size=1, max_size=40))
+def test_us_timestamps_match_strptime(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r.t for r in df.select(parse_us_timestamp(F.col("s")).alias("t")).collect()]
+    assert got == [python_us_timestamp(t) for t in texts]
