@@ -27,14 +27,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def large_star(edges: DataFrame) -> DataFrame:
     """Links every neighbour larger than a node to the smallest node of that neighbourhood."""
     d = _both_ways(edges)
-    smallest = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    smallest = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")).checkpoint()
     return d.join(smallest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def small_star(edges: DataFrame) -> DataFrame:
     """Links a node and its smaller neighbours to the smallest of those neighbours."""
     smaller = _both_ways(edges).where(F.col("v") < F.col("u"))
-    smallest = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = smaller.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     moved = smaller.join(smallest, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("a"), F.col("m").alias("b"))
     own = smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(own).distinct()
@@ -50,6 +50,24 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return edges.groupBy("a").count().where(F.col("count") > 1).limit(1).count() == 0
 
 
+def settled_stars(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """Edges ``(a, b)`` from every node to the smallest node it is connected to, itself left out.
+
+    ``edges`` holds distinct links ``(a, b)`` with ``a > b``. Large-star and small-star rounds
+    alternate until the edges form one star per component. Every round's edges and every
+    aggregated side of a join are checkpointed to the shared checkpoint folder. That bounds
+    the lineage, lets the job resume when executors are lost, and leaves both inputs of each
+    join as plain shuffles, which adaptive execution can split when one node has many links.
+    """
+    checkpoint_dir(edges.sparkSession)
+    pairs = edges.checkpoint()
+    for _ in range(max_rounds):
+        if _is_star_forest(pairs):
+            return pairs
+        pairs = small_star(large_star(pairs).checkpoint()).checkpoint()
+    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+
 def components_via_keys(edges: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 10_000) -> DataFrame:
     """Smallest node id reachable from each node, where nodes sharing a key are linked.
 
@@ -59,28 +77,18 @@ def components_via_keys(edges: DataFrame, node: str = "node", key: str = "key",
 
     Each key first becomes a star: all its nodes are linked to its smallest node (an
     aggregation combined map-side, so a key shared by a third of the nodes costs one row per
-    task, and no pairs within a key are ever formed). Then large-star and small-star rounds
-    alternate until the edges form one star per component. Every round's edges are
-    checkpointed to the shared checkpoint folder, which bounds the lineage and lets the job
-    resume from the last round when executors are lost.
+    task, and no pairs within a key are ever formed). ``settled_stars`` does the rest.
     """
     checkpoint_dir(edges.sparkSession)
-    links = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
-    centres = links.groupBy("key").agg(F.min("node").alias("centre"))
+    links = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint()
+    centres = links.groupBy("key").agg(F.min("node").alias("centre")).checkpoint()
     pairs = (
         links.join(centres, "key")
         .where(F.col("node") != F.col("centre"))
         .select(F.col("node").alias("a"), F.col("centre").alias("b"))
         .distinct()
-        .checkpoint()
     )
-    for _ in range(max_rounds):
-        if _is_star_forest(pairs):
-            break
-        pairs = large_star(pairs).checkpoint()
-        pairs = small_star(pairs).checkpoint()
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    pairs = settled_stars(pairs, max_rounds)
     nodes = links.select("node").distinct()
     leaf_of = pairs.select(F.col("a").alias("node"), F.col("b").alias("centre"))
     return nodes.join(leaf_of, "node", "left").select(
