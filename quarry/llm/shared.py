@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,72 @@ def by_slices(texts: pa.Array, result: Callable[[pa.Array], pa.Array], kind: pa.
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
 
+# Odd multiplier of the word hash, and its inverse modulo 2^64.
+HASH_BASE = 0x9E3779B97F4A7C15
+HASH_INVERSE = pow(HASH_BASE, -1, 1 << 64)
+
+
+def byte_table(lower: bool = False, only_letters: bool = False) -> np.ndarray:
+    """What each byte of a text becomes before words are split at spaces.
+
+    White space becomes a space. ``lower`` lower-cases A-Z; ``only_letters`` also makes every
+    other ASCII byte a space unless it is a letter or a digit. Bytes of other letters stay.
+    """
+    table = np.arange(256, dtype=np.uint8)
+    table[9:14] = 32
+    if only_letters:
+        table[[x for x in range(128) if not chr(x).isalnum()]] = 32
+    if lower:
+        table[65:91] += 32
+    return table
+
+
+@dataclass
+class Words:
+    """The words of several texts: text ``i`` has those from ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    data: np.ndarray
+    text_starts: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+    hashes: np.ndarray
+
+
+_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _power_tables(n: int) -> list[np.ndarray]:
+    """Powers of the hash's multiplier and of its inverse, for positions below ``n``; kept by the process."""
+    if len(_powers[0]) < n:
+        for k, base in enumerate((HASH_BASE, HASH_INVERSE)):
+            steps = np.full(n, base, np.uint64)
+            steps[0] = 1
+            _powers[k] = np.cumprod(steps, dtype=np.uint64)
+    return _powers
+
+
+def split_words(texts: pa.Array, table: np.ndarray) -> Words:
+    """Words of ``texts`` after each byte went through ``table``, with a 64-bit hash of each word.
+
+    Works on the bytes of all texts at once. The hash is a polynomial of a word's bytes: a
+    difference of two running sums, moved to position zero.
+    """
+    closed = pc.binary_join_element_wise(texts.cast(pa.large_binary()), pa.scalar(b"", pa.large_binary()), pa.scalar(b" ", pa.large_binary()))
+    offsets = np.frombuffer(closed.buffers()[1], np.int64)[closed.offset : closed.offset + len(closed) + 1]
+    data = table[np.frombuffer(closed.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]] if len(closed) else np.zeros(0, np.uint8)
+    filled = np.concatenate([[False], data != 32, [False]])
+    edges = np.flatnonzero(filled[1:] != filled[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    powers, inverses = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * inverses[starts]
+    hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
+    at = offsets - offsets[0]
+    return Words(data, at, starts, ends, np.searchsorted(starts, at), hashes ^ hashes >> np.uint64(32))
+
+
 def materialized(df: DataFrame, **columns: Column) -> DataFrame:
     """``df`` with ``columns`` added, each computed once per row.
 
