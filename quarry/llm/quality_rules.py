@@ -80,9 +80,9 @@ def fit_ratios(
     """
     trusted = labelled_sample(docs, labels.where(F.col(label_col) == 1), id_col, text_col, label_col, max_rows)
     target, raw = _counts(trusted), _counts(docs.select(F.coalesce(text_col, F.lit("")).alias("text")))
-    if not sum(target) or not sum(raw):
+    if not any(target) or not any(raw):
         return [0.0] * SLOTS
-    shares = [[(n + SMOOTHING * sum(counts) / SLOTS) / sum(counts) for n in counts] for counts in (target, raw)]
+    shares = [[n / total + SMOOTHING / SLOTS for n in counts] for counts, total in ((target, sum(target)), (raw, sum(raw)))]
     return [math.log(a / b) for a, b in zip(*shares, strict=True)]
 
 
