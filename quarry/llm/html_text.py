@@ -52,6 +52,7 @@ LABELLED = """
   2 0.0   3 0.0   2 0.0 1 0 1 |   3 0.0   5 1.0  80 0.0 1 0 1 |  15 0.0   1 1.0   9 0.0 1 0 1 |   1 1.0   9 0.0   8 0.0 1 0 1
  55 0.0  40 0.0  65 0.0 0 0 1 |  70 0.1   8 0.0  50 0.0 0 0 1 |  40 0.0   2 1.0  45 0.0 0 0 1 |  30 0.0  60 0.0   3 1.0 0 0 1
  18 0.0  50 0.0  40 0.0 0 0 1 |  14 0.1  35 0.0  60 0.1 0 0 1 |   7 0.0  44 0.0  52 0.0 0 0 1 |   6 0.0   3 1.0  75 0.0 0 0 1
+ 24 0.0  26 0.0  22 0.0 0 0 1 |  22 0.0   0 0.0  25 0.0 0 0 1 |  25 0.0  23 0.0   0 0.0 0 0 1 |  16 0.0  30 0.0   0 0.0 0 0 1
   1 1.0   1 1.0   1 1.0 0 0 0 |   2 1.0   3 1.0   2 1.0 0 0 0 |   6 0.9   2 1.0   5 1.0 0 0 0 |   3 0.0   1 1.0   2 1.0 0 0 0
   8 0.0   2 1.0   4 0.5 0 0 0 |   5 0.2   4 1.0   0 0.0 0 0 0 |  12 0.8   9 0.9  10 0.9 0 0 0 |   4 0.0   0 0.0   1 1.0 0 0 0
  20 0.7  30 0.0   2 1.0 0 0 0 |   9 1.0  60 0.0  50 0.0 0 0 0 |   2 0.0   2 0.0   3 0.0 0 0 0 |   5 0.0   6 0.0   0 0.0 0 0 0

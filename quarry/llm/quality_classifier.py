@@ -28,7 +28,7 @@ for _number, _characters in enumerate(KINDS):
     KIND_OF[list(_characters.encode())] = _number + 1
 # Lines are told apart as words are, with line feeds for spaces.
 LINES = np.arange(256, dtype=np.uint8)
-LINES[[10, 32]] = 32, 95
+LINES[[10, 32]] = 32, 1
 
 
 def _per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -55,7 +55,9 @@ def statistics(texts: pa.Array) -> np.ndarray:
     of_text = np.repeat(np.arange(n, dtype=np.int64) * 16, np.diff(words.text_starts))
     kinds = np.bincount(of_text + KIND_OF[lines.data], minlength=16 * n).reshape(n, 16)[:, 1 : len(KINDS) + 1]
     kinds[:, -1] = n_lines
-    pairs = (np.roll(words.hashes, -1) ^ words.hashes >> np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+    following = np.roll(words.hashes, -1)
+    following[words.bounds[1:][counts > 0] - 1] = 0
+    pairs = (following ^ words.hashes >> np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
     columns = [
         np.log1p(counts),
         mean,

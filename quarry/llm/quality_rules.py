@@ -20,10 +20,10 @@ from quarry.llm.shared import SPACE_CLASS, WORD, labelled_sample, materialized
 SLOTS = 1 << 14
 # Trusted documents that the target distribution is taken from, at most.
 MAX_TRUSTED_ROWS = 20_000
-# Counts added to every slot of both distributions, as a share of the slot's mean count.
-SMOOTHING = 0.1
+# Count added to every slot of both distributions, so that rare slots of a small corpus say little.
+SMOOTHING = 1
 # Least mean log-likelihood ratio of a kept document.
-LEAST_RATIO = -0.08
+LEAST_RATIO = -0.1
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 SPACES = rf"[{SPACE_CLASS}]+"
@@ -82,7 +82,7 @@ def fit_ratios(
     target, raw = _counts(trusted), _counts(docs.select(F.coalesce(text_col, F.lit("")).alias("text")))
     if not any(target) or not any(raw):
         return [0.0] * SLOTS
-    shares = [[n / total + SMOOTHING / SLOTS for n in counts] for counts, total in ((target, sum(target)), (raw, sum(raw)))]
+    shares = [[(n + SMOOTHING) / (total + SMOOTHING * SLOTS) for n in counts] for counts, total in ((target, sum(target)), (raw, sum(raw)))]
     return [math.log(a / b) for a, b in zip(*shares, strict=True)]
 
 

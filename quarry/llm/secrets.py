@@ -146,7 +146,7 @@ def find_secrets(text: str, formats: dict[str, Automaton]) -> list[tuple[str, in
             if match.end(group) - match.start(group) >= least:
                 found.append((match.start(), rank, kind, match.end()))
     for match in re.finditer(CANDIDATE, text):
-        word = match[0].rstrip(".-")
+        word = match[0].rstrip(".")
         if not any(c.isdigit() for c in word):
             continue
         # Ordinary text: any of the candidates' characters is as likely as the next.

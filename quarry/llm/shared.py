@@ -18,7 +18,7 @@ from quarry.session import checkpoint_dir
 SPACE_CLASS = r"\x20\x09-\x0D"
 WORD = rf"[^{SPACE_CLASS}]+"
 # Text that a Python task works on at once; bounds its memory whatever the batch holds.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -98,7 +98,7 @@ def split_words(texts: pa.Array, table: np.ndarray) -> Words:
     Works on the bytes of all texts at once. The hash is a polynomial of a word's bytes: a
     difference of two running sums, moved to position zero.
     """
-    closed = pc.binary_join_element_wise(texts.cast(pa.large_binary()), pa.scalar(b"", pa.large_binary()), pa.scalar(b" ", pa.large_binary()))
+    closed = pc.binary_join_element_wise(texts.cast(pa.large_binary()), pa.scalar(b"", pa.large_binary()), pa.scalar(b"\n", pa.large_binary()))
     offsets = np.frombuffer(closed.buffers()[1], np.int64)[closed.offset : closed.offset + len(closed) + 1]
     data = table[np.frombuffer(closed.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]] if len(closed) else np.zeros(0, np.uint8)
     filled = np.concatenate([[False], data != 32, [False]])

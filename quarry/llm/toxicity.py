@@ -167,8 +167,8 @@ def text_scores(net: Weights, texts: pa.Array) -> np.ndarray:
     return _sigmoid(most)
 
 
-def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 4, batch: int = 512, rate: float = 0.015, seed: int = 5) -> Weights:
-    """A network trained on windows of labelled texts by Adam.
+def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 4, batches: int = 60, rate: float = 0.015, seed: int = 5) -> Weights:
+    """A network trained on windows of labelled texts by Adam, in at least ``batches`` steps an epoch where there is enough text.
 
     A toxic text need not be toxic throughout: after the first epoch, only those of its windows
     count as toxic that the network takes for it, and its most toxic one. Windows of clean texts
@@ -199,6 +199,7 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 4, batch: int = 512,
             shown = toxic
         taken = min(len(clean), CLEAN_SHARE * len(toxic))
         rows = rng.permutation(np.concatenate([shown, rng.choice(clean, taken, replace=False)]))
+        batch = min(512, max(16, len(rows) // batches))
         for at in range(0, len(rows), batch):
             some = rows[at : at + batch]
             there = places[some].T < len(different)
