@@ -20,7 +20,7 @@ from quarry.llm.shared import Words, by_slices, byte_table, labelled_sample, spl
 WINDOW = 32
 STEP = 26
 # Labelled documents that training uses at most.
-MAX_TRAINING_ROWS = 6_000
+MAX_TRAINING_ROWS = 4_000
 # Windows of clean documents for each window of a toxic one, in training.
 CLEAN_SHARE = 4
 # Words of fewer training documents have no embedding of their own, only their trigrams'.
