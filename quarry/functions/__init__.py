@@ -1,6 +1,6 @@
 """Column expressions: CSV splitting, date layouts, tokenizers and row rendering."""
 
-from quarry.functions.csv import csv_field, csv_fields_cover, csv_quotes_balanced, csv_raw_fields, csv_unquote
+from quarry.functions.csv import csv_field, csv_fields_cover, csv_is_record, csv_raw_fields, csv_unquote
 from quarry.functions.dates import (
     calendar_month,
     month_key_from_us_date,
@@ -15,7 +15,7 @@ __all__ = [
     "calendar_month",
     "csv_field",
     "csv_fields_cover",
-    "csv_quotes_balanced",
+    "csv_is_record",
     "csv_raw_fields",
     "csv_unquote",
     "delimited",

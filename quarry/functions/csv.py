@@ -42,14 +42,14 @@ def csv_unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def csv_quotes_balanced(line: Column) -> Column:
-    """True when a line holds an even number of double quotes.
+def csv_is_record(line: Column, fields: int) -> Column:
+    """True when a line is exactly ``fields`` well-formed fields.
 
-    Quoted fields contribute their two enclosing quotes and doubled inner quotes, so a line
-    cut inside a quoted field is left with an odd number.
+    Quotes may stand only around whole fields, so a line with a stray quote, or cut inside a
+    quoted field, is none, however many quotes it holds.
     """
-    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-    return (quotes % 2) == 0
+    field = f"(?:{_QUOTED}|{_PLAIN})"
+    return line.rlike(rf"\A{field}(?:,{field}){{{fields - 1}}}\z")
 
 
 def csv_field(raw: Column, position: int) -> Column:

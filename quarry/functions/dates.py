@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # MM/dd/yyyy hh:mm:ss AM, a 12-hour clock with an AM/PM marker.
-US_TIMESTAMP_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M$"
+US_TIMESTAMP_PATTERN = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M\z"
 
 
 def _int_at(text: Column, pos: int, length: int) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 WORD_RUN = r"[\p{L}\p{M}\p{Nd}]+"
 
 # The characters that count as white space when deciding whether a line is blank.
-BLANK_LINE = "^[ \t\r\u00a0]+$"
+BLANK_LINE = r"\A[ \t\r\x{A0}]+\z"
 
 
 def space_tokens(line: Column) -> Column:

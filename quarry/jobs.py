@@ -95,14 +95,14 @@ def daily_revenue_complete_job(spark: SparkSession, input_base: str, output: str
     result = retail.daily_revenue_complete(
         read_orders(spark, f"{base}/orders"), read_order_items(spark, f"{base}/order_items")
     )
-    write_row_text(result, output, OVERWRITE)
+    write_row_text(result, output, OVERWRITE, [f"{base}/orders", f"{base}/order_items"])
 
 
 def daily_revenue_all_job(spark: SparkSession, orders_path: str, items_path: str, output: str) -> None:
     """Revenue per date over all orders, in SQL over named views, as ``[order_date,total_rev]``."""
     views = {"orders": read_orders(spark, orders_path), "order_items": read_order_items(spark, items_path)}
     result = sql_over_views(spark, views, retail.DAILY_REVENUE_ALL_VIEWS_SQL)
-    write_row_text(result, output, OVERWRITE)
+    write_row_text(result, output, OVERWRITE, [orders_path, items_path])
 
 
 def daily_product_revenue_job(
@@ -145,13 +145,13 @@ def word_count_job(spark: SparkSession, input_path: str, output: str) -> None:
     """Occurrences of each space-separated token as ``word<TAB>cnt`` lines."""
     lines = scan_text(spark, input_path)
     result = text.word_count(lines, line="value")
-    write_lines(result.select(F.concat_ws("\t", "word", F.col("cnt").cast("string"))), output, OVERWRITE)
+    write_lines(result.select(F.concat_ws("\t", "word", F.col("cnt").cast("string"))), output, OVERWRITE, inputs=[input_path])
 
 
-def parse_incidents_job(spark: SparkSession, lines_path: str, records_table: str, quarantine_table: str) -> None:
-    """Typed incident records into one catalog table and rejected lines, with the reason, into
-    another; header lines are dropped wherever they occur."""
-    lines = spark.read.parquet(lines_path)
+def parse_incidents_job(spark: SparkSession, exports: str, records_table: str, quarantine_table: str) -> None:
+    """Typed incident records from a folder of raw export files into one catalog table and
+    rejected lines, with the reason, into another; header lines are dropped wherever they occur."""
+    lines = read_incident_lines(spark, exports)
     typed_records(lines).write.mode("overwrite").saveAsTable(records_table)
     rejected_lines(lines).write.mode("overwrite").saveAsTable(quarantine_table)
 
@@ -161,16 +161,17 @@ def split_incidents_job(spark: SparkSession, lines_path: str, output: str) -> No
     as Parquet at ``output``. Every incident analysis accepts this in place of raw lines,
     so repeated reports skip the per-line parsing."""
     records = record_lines(spark.read.parquet(lines_path))
-    refuse_overwriting_inputs(records, output)
+    refuse_overwriting_inputs(spark, output, [lines_path])
     records.write.mode(OVERWRITE).parquet(output)
 
 
-def upsert_incidents_job(spark: SparkSession, lines_path: str, table: str) -> int:
+def upsert_incidents_job(spark: SparkSession, lines_path: str, table: str, batch_number: int | None = None) -> int:
     """Upserts the newest version of every incident in a batch of lines into ``table``;
-    a stored version newer than the incoming one is kept. Returns the slice written."""
+    a stored version newer than the incoming one is kept. A batch run again under the same
+    number replaces what it wrote. Returns the slice written."""
     lines = spark.read.parquet(lines_path)
     batch = incidents.newest_versions(incidents.valid_versions(lines), incidents.line_number_ref(F.col("line_no")))
-    return incident_table.upsert(spark, batch, table)
+    return incident_table.upsert(spark, batch, table, batch_number)
 
 
 def dedupe_orders_job(spark: SparkSession, orders_path: str, table: str) -> None:
@@ -190,9 +191,9 @@ def main(argv: list[str] | None = None) -> int:
         ("top-crime-types-ranked", ["incidents", "output"]),
         ("top-crime-types-limit", ["incidents", "output"]),
         ("word-count", ["profile", "input", "output"]),
-        ("parse-incidents", ["lines", "records_table", "quarantine_table"]),
+        ("parse-incidents", ["exports", "records_table", "quarantine_table"]),
         ("split-incidents", ["lines", "output"]),
-        ("upsert-incidents", ["lines", "table"]),
+        ("upsert-incidents", ["lines", "table", "batch_number"]),
         ("dedupe-orders", ["orders", "table"]),
     ]:
         p = sub.add_parser(name)
@@ -217,11 +218,11 @@ def main(argv: list[str] | None = None) -> int:
     elif ns.program == "word-count":
         word_count_job(spark, ns.input, ns.output)
     elif ns.program == "parse-incidents":
-        parse_incidents_job(spark, ns.lines, ns.records_table, ns.quarantine_table)
+        parse_incidents_job(spark, ns.exports, ns.records_table, ns.quarantine_table)
     elif ns.program == "split-incidents":
         split_incidents_job(spark, ns.lines, ns.output)
     elif ns.program == "upsert-incidents":
-        upsert_incidents_job(spark, ns.lines, ns.table)
+        upsert_incidents_job(spark, ns.lines, ns.table, int(ns.batch_number))
     elif ns.program == "dedupe-orders":
         dedupe_orders_job(spark, ns.orders, ns.table)
     return 0

@@ -36,12 +36,15 @@ def join_dimension(
     return fact.join(bounded_broadcast(dim, max_rows), on, how)
 
 
-def without_match(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
+def without_match(left: DataFrame, left_key: str, right: DataFrame, right_key: str, reduce_right: bool = True) -> DataFrame:
     """Rows of ``left`` whose ``left_key`` equals no ``right_key`` of ``right`` (NOT EXISTS).
 
     The right side is reduced to its distinct keys first. That aggregation is combined
     map-side and hash-partitioned on the key the anti join needs, so a key repeated on a
-    third of the right rows shrinks to one row per task before it is shuffled.
+    third of the right rows shrinks to one row per task before it is shuffled. Where it is the
+    left side that may have hot keys, set ``reduce_right`` to false: both sides then enter the
+    join as plain shuffles, whose large partitions adaptive execution splits.
     """
-    keys = right.select(F.col(right_key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+    keys = right.select(F.col(right_key).alias("_key")).where(F.col("_key").isNotNull())
+    keys = keys.distinct() if reduce_right else keys
     return left.join(keys, left[left_key] == keys["_key"], "left_anti")

@@ -93,12 +93,16 @@ def orders_with_totals(
 def matched_items(
     orders: DataFrame, items: DataFrame, statuses: Sequence[str] | None = REPORTED_STATUSES
 ) -> DataFrame:
-    """Distinct items of distinct orders of the given statuses, with the order's columns.
+    """What each distinct order of the given statuses holds of each product, with the order's columns.
 
-    The item side of this join is partitioned by order id; adaptive execution splits the
-    partition of an order holding a large share of all items across several tasks.
+    Distinct items are summed per order and product before they meet the orders, so an order
+    holding a large share of all items has at most one row per product in the join.
     """
-    its = distinct_items(items).withColumnRenamed("order_item_order_id", "order_id")
+    its = (
+        distinct_items(items)
+        .groupBy(F.col("order_item_order_id").alias("order_id"), "order_item_product_id")
+        .agg(F.sum("order_item_subtotal").alias("order_item_subtotal"), F.sum("order_item_quantity").alias("order_item_quantity"))
+    )
     return distinct_orders(_with_status(orders, statuses)).join(its, "order_id")
 
 
@@ -240,9 +244,8 @@ def department_revenue(
 ) -> DataFrame:
     """Revenue and distinct contributing orders per department over COMPLETE or CLOSED orders.
 
-    Items are tagged with their department by a broadcast join (which keeps the partitioning
-    by order id), summed per (order, department) without another shuffle, and only then
-    joined with the orders.
+    Items are tagged with their department by a broadcast join, summed per order and
+    department, and only then joined with the orders.
     """
     depts = _product_categories(products, categories).select(
         F.col("product_id").alias("order_item_product_id"), F.col("category_department_id").alias("department_id")
@@ -293,8 +296,8 @@ def customer_lifetime_value(customers: DataFrame, orders: DataFrame, items: Data
     """Per customer: orders placed (any status) and revenue of COMPLETE or CLOSED orders.
 
     Distinct orders meet their item totals in one left join on the shared order-id
-    partitioning, and one aggregation per customer yields both figures, so orders and items
-    are each read and shuffled once.
+    partitioning, and one aggregation per customer yields both figures. Items are shuffled
+    twice: by item id to drop copies, then, summed, by order id.
     """
     per_order = distinct_orders(orders).join(order_totals(items), "order_id", "left")
     reported = F.col("order_status").isin(list(REPORTED_STATUSES))
@@ -406,7 +409,7 @@ def customer_identity_groups(customers: DataFrame) -> DataFrame:
     labelled = customers.select("customer_id").join(
         comps.withColumnRenamed("node", "customer_id"), "customer_id", "left"
     ).select("customer_id", F.coalesce(F.col("component"), F.col("customer_id")).alias("group_id"))
-    sizes = labelled.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = labelled.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")).checkpoint()
     return labelled.join(sizes, "group_id").select("customer_id", "group_id", "group_size")
 
 
@@ -439,7 +442,7 @@ def duplicate_orders(orders: DataFrame) -> DataFrame:
 
 def orphan_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Item rows (repeats included) whose order id matches no order."""
-    return without_match(items, "order_item_order_id", orders, "order_id").select(*items.columns)
+    return without_match(items, "order_item_order_id", orders, "order_id", reduce_right=False).select(*items.columns)
 
 
 def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ from pyspark.sql.types import (
 
 MONEY = DecimalType(18, 2)
 
+# Raw lines with their place: file and 1-based line number.
+LINES_SCHEMA = "src_file string, line_no int, line string"
+
 ORDERS_SCHEMA = StructType(
     [
         StructField("order_id", LongType()),

@@ -40,18 +40,27 @@ def current_incidents(spark: SparkSession, table: str) -> DataFrame:
     return current_rows(spark, table).select(*LATEST_COLUMNS)
 
 
-def upsert(spark: SparkSession, batch: DataFrame, table: str) -> int:
+def upsert(spark: SparkSession, batch: DataFrame, table: str, number: int | None = None) -> int:
     """Upserts the newest versions of one batch (``newest_versions`` rows) into ``table``.
 
     Each incident keeps the newer of its stored and its incoming version and adds up the
     version counts. The stored rows are first narrowed to the incidents of the batch, so
     only those are shuffled. Returns the number of the slice written.
+
+    ``number`` says which batch this is. Running the newest batch again under its number
+    replaces its slice and counts nothing twice; an older one can't be run again, since later
+    slices build on it. Without a number every call adds a batch.
     """
     stored_slices = slices.read_slices(spark, table)
-    if stored_slices is None:
-        write_slice(batch, table, 0)
-        return 0
-    next_id = stored_slices.agg(F.max(slices.SLICE)).first()[0] + 1
+    newest = None if stored_slices is None else stored_slices.agg(F.max(slices.SLICE)).first()[0]
+    next_id = number if number is not None else 0 if newest is None else newest + 1
+    if newest is not None and next_id < newest:
+        raise ValueError(f"batch {next_id} is older than the table's newest batch, {newest}")
+    if newest is not None:
+        stored_slices = stored_slices.where(F.col(slices.SLICE) < next_id)
+    if newest is None or stored_slices.isEmpty():
+        write_slice(batch, table, next_id)
+        return next_id
     touched = stored_slices.join(batch.select("id"), "id", "left_semi")
     stored = slices.newest_rows(touched, ["id"], ROW_COLUMNS[1:])
     incoming = F.struct(*[F.col(f"n.{c}").alias(c) for c in VERSION_FIELDS])

@@ -2,7 +2,7 @@
 
 Raw lines arrive as ``(src_file, line_no, line)``. A *record line* is a line other than the
 header text that splits into exactly 22 CSV fields. Spark's CSV parser splits every line
-and counts its fields; a quote count rules out lines cut inside a quoted field. Parsed
+and a pattern check rules out lines with stray or unbalanced quotes. Parsed
 values come out of one-element generators, so filters on them are not pushed below with
 the parsing inlined and evaluated a second time.
 """
@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quarry.functions.csv import csv_field, csv_fields_cover, csv_quotes_balanced, csv_raw_fields
+from quarry.functions.csv import csv_field, csv_fields_cover, csv_is_record, csv_raw_fields
 from quarry.functions.dates import parse_us_timestamp
 from quarry.schemas import CRIME_COLUMNS, CRIME_FIELDS, CRIME_HEADER
 from quarry.sources.text import scan_quoted_csv
 
 N_FIELDS = len(CRIME_FIELDS)
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def drop_header_exact(lines: DataFrame, header: str = CRIME_HEADER, line: str = "line") -> DataFrame:
@@ -49,12 +49,10 @@ def _split_fields(lines: DataFrame, line: str, keep: tuple[str, ...], strict: bo
     """The 22 fields of every line plus ``_ok``: the line is a well-formed 22-field record.
 
     The splitting runs once per line, inside a one-element generator, so filters on its
-    output are not pushed below it with the parsing inlined. By default Spark's CSV parser
-    splits the line; it is well-formed when it is not empty, its quotes are balanced (a line
-    cut inside a quoted field is not) and the parser found exactly 22 fields. A quote inside
-    an unquoted field is kept as data, as most CSV readers do. With ``strict`` a regular
-    expression splits the line instead and quotes are allowed only around whole fields, so
-    such a line is malformed; it is several times slower.
+    output are not pushed below it with the parsing inlined. Spark's CSV parser splits the
+    line; it is well-formed when it is not empty and made of exactly 22 fields, with quotes
+    only around whole fields. With ``strict`` a regular expression does the splitting too,
+    which gives the same records several times slower.
     """
     text = F.col(line)
     if strict:
@@ -65,7 +63,7 @@ def _split_fields(lines: DataFrame, line: str, keep: tuple[str, ...], strict: bo
         return split.select(*keep, line, ok.alias("_ok"), *fields)
     parsed = F.from_csv(text, _FIELDS_DDL, _CSV_OPTIONS)
     split = lines.select(*keep, line, F.inline(F.array(parsed)))
-    ok = (F.col(line) != "") & csv_quotes_balanced(F.col(line)) & F.col("_malformed").isNull()
+    ok = (F.col(line) != "") & csv_is_record(F.col(line), N_FIELDS) & F.col("_malformed").isNull()
     return split.select(*keep, line, ok.alias("_ok"), *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CRIME_COLUMNS])
 
 
@@ -79,7 +77,7 @@ def record_lines(
     """Record lines with their 22 fields as unquoted strings named in snake case.
 
     Keeps those ``keep`` columns the input has, in front. Empty fields stay empty strings.
-    ``strict`` rejects quotes inside unquoted fields (see ``_split_fields``).
+    ``strict`` splits by a regular expression (see ``_split_fields``).
     Input that is already split (it has the 22 field columns and no ``line`` column, as
     written by the split-incidents program) passes through, so every analysis runs on raw
     lines and on records split once alike.
@@ -146,8 +144,13 @@ def _typed(c: str, typ: str) -> Column:
     return text.try_cast(typ)
 
 
+def _place(lines: DataFrame) -> tuple[str, ...]:
+    """The columns that tell where a line comes from, as far as ``lines`` has them."""
+    return tuple(c for c in ("src_file", "line_no") if c in lines.columns)
+
+
 def typed_records(lines: DataFrame, header: str = CRIME_HEADER) -> DataFrame:
-    """Valid incident records as typed columns, keyed by ``(src_file, line_no)``.
+    """Valid incident records as typed columns, behind ``src_file`` and ``line_no`` where the lines have them.
 
     A valid record has an integer ID and Date and Updated On in ``MM/dd/yyyy hh:mm:ss AM``.
     Empty fields are null; other values that fail to convert are null.
@@ -173,7 +176,7 @@ def typed_records(lines: DataFrame, header: str = CRIME_HEADER) -> DataFrame:
         else:
             c = _empty_to_null(name)
         cols.append(c.alias(name))
-    return recs.select("src_file", "line_no", *cols)
+    return recs.select(*_place(lines), *cols)
 
 
 def rejected_lines(lines: DataFrame, header: str = CRIME_HEADER) -> DataFrame:
@@ -183,7 +186,7 @@ def rejected_lines(lines: DataFrame, header: str = CRIME_HEADER) -> DataFrame:
     CSV fields, unbalanced quotes included), ``value`` (ID not an integer, or Date or Updated
     On not in ``MM/dd/yyyy hh:mm:ss AM``).
     """
-    fields = _split_fields(drop_header_exact(lines, header), "line", ("src_file", "line_no"))
+    fields = _split_fields(drop_header_exact(lines, header), "line", _place(lines))
     checked = with_timestamps(fields, ident="id")
     bad_value = F.col("_id").isNull() | F.col("ts").isNull() | F.col("updated_ts").isNull()
     reason = (
@@ -191,4 +194,4 @@ def rejected_lines(lines: DataFrame, header: str = CRIME_HEADER) -> DataFrame:
         .when(~F.col("_ok"), F.lit("fields"))
         .when(bad_value, F.lit("value"))
     )
-    return checked.select("src_file", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return checked.select(*_place(lines), "line", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -6,6 +6,7 @@ never load a file into the driver.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,22 +35,18 @@ def scan_delimited_typed(
 ) -> DataFrame:
     """Headerless delimited records read under a fixed positional schema.
 
-    Quotes carry no meaning, an empty field is null, and a record with the wrong number of
-    fields or a value that does not convert fails the whole job.
+    Quotes carry no meaning, an empty field is null, and strings are kept exactly, a carriage
+    return at the end of a line included. A record with the wrong number of fields, a blank
+    line, or a value that does not convert fails the whole job.
     """
-    paths = [path] if isinstance(path, str) else list(path)
-    return (
-        spark.read.schema(schema)
-        .option("sep", sep)
-        .option("header", "false")
-        .option("quote", "")
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", "true")
-        .option("columnPruning", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(paths)
+    options = {"sep": sep, "quote": "", "mode": "FAILFAST", "lineSep": "\n"}
+    options |= {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    width = F.size(F.split("value", re.escape(sep), -1))
+    line = F.when(width == len(schema.fields), F.col("value")).otherwise(
+        F.raise_error(F.concat(F.lit(f"expected {len(schema.fields)} fields: "), F.col("value")))
     )
+    return scan_text(spark, path).select(F.inline(F.array(F.from_csv(line, fields, options))))
 
 
 def scan_quoted_csv(

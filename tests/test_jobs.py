@@ -69,6 +69,23 @@ def test_refuses_to_replace_its_own_input(spark, retail_inputs):
     assert read_parts(retail_inputs["orders"]) == ORDERS
 
 
+def test_refuses_inputs_under_other_names_of_their_path(spark, scratch, monkeypatch):
+    notes = write_lines(scratch, "my notes", ["a b"])
+    monkeypatch.chdir(scratch)
+    work = spark.sparkContext._jvm.java.lang.System.getProperty("user.dir")
+    for output in (notes, f"file:{notes}", f"file://{notes}/../my notes", scratch, os.path.relpath(notes, work)):
+        with pytest.raises(ValueError):
+            jobs.word_count_job(spark, notes, output)
+    assert read_parts(notes) == ["a b"]
+
+
+def test_fixed_schema_reader_keeps_strings_and_fails_on_blank_lines(spark, scratch):
+    orders = write_lines(scratch, "kept", ["7,2013-07-28,5,COMPLETE\r", "8, x ,5,"])
+    assert [tuple(r) for r in jobs.read_orders(spark, orders).collect()] == [(7, "2013-07-28", 5, "COMPLETE\r"), (8, " x ", 5, None)]
+    with pytest.raises(Exception):
+        jobs.read_orders(spark, write_lines(scratch, "blank", ["7,2013-07-28,5,COMPLETE", "", "8,x,5,CLOSED"])).collect()
+
+
 def test_positional_reader_fails_on_bad_number(spark, scratch):
     bad = write_lines(scratch, "orders", ORDERS + ["7,2013-07-28,not-a-number,COMPLETE"])
     with pytest.raises(Exception):
@@ -171,9 +188,8 @@ def test_parse_incidents_writes_records_and_quarantine(spark, scratch):
         "",
         CRIME_HEADER,
     ]
-    path = os.path.join(scratch, "lines")
-    _lines_table(spark, {"f.csv": lines}).write.parquet(path)
-    jobs.parse_incidents_job(spark, path, "quarry_parsed_records", "quarry_parse_rejects")
+    path = write_lines(scratch, "exports", lines)
+    assert jobs.main(["parse-incidents", path, "quarry_parsed_records", "quarry_parse_rejects"]) == 0
     try:
         assert spark.table("quarry_parsed_records").count() == len(crime_file_lines()) - 1
         reasons = sorted(r.reason for r in spark.table("quarry_parse_rejects").collect())
@@ -201,7 +217,11 @@ def test_upsert_incidents_never_replaces_newer_version(spark, scratch):
     for i, batch in enumerate((first, second)):
         path = os.path.join(scratch, f"batch{i}")
         _lines_table(spark, batch).write.parquet(path)
-        assert jobs.upsert_incidents_job(spark, path, table) == i
+        # Each batch runs twice, as after a failure.
+        assert jobs.upsert_incidents_job(spark, path, table, i) == i
+        assert jobs.upsert_incidents_job(spark, path, table, i) == i
+    with pytest.raises(ValueError):
+        jobs.upsert_incidents_job(spark, path, table, 0)
     got = spark_rows(incident_table.current_incidents(spark, table))
     expected = spark_rows(incidents.latest_crime_records(_lines_table(spark, {**first, **second})))
     assert same_bag(got, expected)

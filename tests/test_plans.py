@@ -351,3 +351,18 @@ def test_rank_at_most_matches_a_window_rank_with_heavy_ties(spark):
         expected = spark_rows(df.withColumn("rnk", F.rank().over(window)).where(F.col("rnk") <= k))
         assert same_bag(got, expected), k
     assert rank_at_most(df.limit(0), "cnt", 3).count() == 0
+
+
+def test_a_hot_order_enters_the_product_join_with_one_row_per_product(spark):
+    items = spark.range(5000).selectExpr(
+        "id AS order_item_id", "1L AS order_item_order_id", "id % 3 AS order_item_product_id",
+        "1 AS order_item_quantity", "CAST(1 AS decimal(18,2)) AS order_item_subtotal", "CAST(1 AS decimal(18,2)) AS order_item_price",
+    )
+    orders = spark.createDataFrame([(1, "2023-01-01", 5, "COMPLETE")], "order_id long, order_date string, order_customer_id long, order_status string")
+    rows = retail.matched_items(orders, items).collect()
+    assert sorted((r["order_item_product_id"], r["order_item_quantity"]) for r in rows) == [(0, 1667), (1, 1667), (2, 1666)]
+
+
+def test_only_ordinary_white_space_makes_a_line_blank(spark):
+    lines = spark.createDataFrame([("f", 1, " \t\u00a0\r"), ("f", 2, " \u2028"), ("f", 3, " \u0085")], "src_file string, line_no int, line string")
+    assert text.line_stats_per_file(lines).first()["blank_lines"] == 1

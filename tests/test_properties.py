@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import parse_us_timestamp
 from quarry.functions.text import fold_word, space_tokens, word_tokens
 from quarry.schemas import CRIME_COLUMNS
-from quarry.sources.incidents import record_lines
+from quarry.sources.incidents import record_lines, rejected_lines
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
 
@@ -67,17 +67,16 @@ def test_csv_lines_of_other_widths_are_not_records(spark, recs):
         assert kept == {i for i, rec in enumerate(recs) if len(rec) == 22}
 
 
-def test_strict_splitting_rejects_stray_quotes(spark):
+def test_splitting_rejects_stray_quotes(spark):
     # Made-up lines, each padded to 22 fields: a single quote inside an unquoted field, text
-    # after a closing quote, a well-formed quoted comma, and two quotes inside a plain field.
+    # after a closing quote, a well-formed quoted comma, two quotes inside a plain field, and a
+    # stray quote before a cut quoted field.
     pad = "," * 19
-    lines = ['a,b"c,d' + pad, 'a,"b"c,d' + pad, 'a,"b,c",d' + pad, 'a,b""c,d' + pad]
+    lines = ['a,b"c,d' + pad, 'a,"b"c,d' + pad, 'a,"b,c",d' + pad, 'a,b""c,d' + pad, "a,b,5\" PIPE" + "," * 18 + '"(41.8']
     df = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "src_file string, line_no int, line string")
-    strict = {r["line_no"]: r["case_number"] for r in record_lines(df, strict=True).collect()}
-    lenient = {r["line_no"]: r["case_number"] for r in record_lines(df).collect()}
-    assert strict == {2: "b,c"}
-    # The default keeps balanced stray quotes as data; an odd quote count is always rejected.
-    assert lenient == {1: '"b"c', 2: "b,c", 3: 'b""c'}
+    for strict in (True, False):
+        assert {r["line_no"]: r["case_number"] for r in record_lines(df, strict=strict).collect()} == {2: "b,c"}
+    assert {r["line_no"]: r["reason"] for r in rejected_lines(df).collect()} == {0: "fields", 1: "fields", 2: "value", 3: "fields", 4: "fields"}
 
 
 @SETTINGS
