@@ -106,7 +106,10 @@ def split_words(texts: pa.Array, table: np.ndarray) -> Words:
     starts, ends = edges[::2], edges[1::2]
     powers, inverses = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
+    sums[1:] = data
+    sums[1:] += np.uint64(1)
+    sums[1:] *= powers[: len(data)]
+    np.cumsum(sums, out=sums)
     hashes = (sums[ends] - sums[starts]) * inverses[starts]
     hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0xD6E8FEB86659FD93)
     at = offsets - offsets[0]

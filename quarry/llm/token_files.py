@@ -24,6 +24,7 @@ ROWS_PER_INDEX = 10_000
 BLOOM_FALSE_POSITIVES = 0.01
 # Distinct words whose ids one Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
+WORDS_AT_ONCE = 2_000
 IDS = pa.list_(pa.int32())
 
 
@@ -57,10 +58,16 @@ class WordCache:
         if len(self.place) + len(words) > REMEMBERED_WORDS:
             self.forget()
         new = [word for word in words if word not in self.place]
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
-        self.ids = np.concatenate([self.ids, *[np.array(x, np.int32) for x in found]]) if new else self.ids
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([*map(len, found)], dtype=np.int64)])
+        ids, starts = [self.ids], [self.starts]
+        # Many words in one call; the tokenizer tells which word each id belongs to.
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            some = new[at : at + WORDS_AT_ONCE]
+            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, np.int32))
+            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
+            starts.append(starts[-1][-1] + np.cumsum(sizes))
+        self.ids, self.starts = np.concatenate(ids), np.concatenate(starts)
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """Ids of each text, followed by ``end_id``."""
