@@ -24,15 +24,20 @@ ROWS_PER_INDEX = 10_000
 BLOOM_FALSE_POSITIVES = 0.01
 # Distinct words whose ids one Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 400_000
-WORDS_AT_ONCE = 2_000
+WORDS_AT_ONCE = 10_000
 IDS = pa.list_(pa.int32())
 
 
+def _is_closed(word: str) -> bool:
+    """Whether a word ends in a letter or digit, also in lower case, and one stop or comma."""
+    return word[-1:] in (".", ",") and word[-2:-1].lower()[-1:].isalnum()
+
+
 class WordCache:
     """Token ids of texts, encoding every distinct word once.
 
-    The tokenizer must treat words that spaces or line feeds separate independently, as those
-    do that drop white space. One cache serves all batches of a Python worker.
+    The tokenizer must treat words that spaces or line feeds separate independently, and cut a
+    stop or comma off the letter before it, as those do that drop white space. One cache serves all batches of a Python worker.
     """
 
     held: dict[str, WordCache] = {}
@@ -54,20 +59,33 @@ class WordCache:
         self.place: dict[str, int] = {}
         self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
+    def held_ids(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the remembered words at ``places`` in a row, and how many each has."""
+        sizes = self.starts[places + 1] - self.starts[places]
+        ends = np.cumsum(sizes)
+        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[places] - ends + sizes, sizes)], sizes
+
+    def add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words)), strict=True))
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes, dtype=np.int64)])
+
     def learn(self, words: list[str]) -> None:
         if len(self.place) + len(words) > REMEMBERED_WORDS:
             self.forget()
         new = [word for word in words if word not in self.place]
-        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
-        ids, starts = [self.ids], [self.starts]
+        # A stop or comma behind a letter has ids of its own, so "word," needs no encoding beside "word".
+        closed = [word for word in new if _is_closed(word)]
+        parts = dict.fromkeys(x for word in closed for x in (word[:-1], word[-1]))
+        open_words = [word for word in dict.fromkeys(new) | parts if word not in self.place and not _is_closed(word)]
         # Many words in one call; the tokenizer tells which word each id belongs to.
-        for at in range(0, len(new), WORDS_AT_ONCE):
-            some = new[at : at + WORDS_AT_ONCE]
+        for at in range(0, len(open_words), WORDS_AT_ONCE):
+            some = open_words[at : at + WORDS_AT_ONCE]
             found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, np.int32))
-            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
-            starts.append(starts[-1][-1] + np.cumsum(sizes))
-        self.ids, self.starts = np.concatenate(ids), np.concatenate(starts)
+            self.add(some, np.array(found.ids), np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
+        closed = [word for word in closed if word not in self.place]
+        ids, sizes = self.held_ids(np.array([self.place[x] for word in closed for x in (word[:-1], word[-1])], np.int64))
+        self.add(closed, ids, sizes.reshape(-1, 2).sum(axis=1))
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """Ids of each text, followed by ``end_id``."""
@@ -76,11 +94,8 @@ class WordCache:
         distinct = coded.dictionary.to_pylist()
         self.learn(distinct)
         places = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
-        places = places[coded.indices.to_numpy()]
-        sizes = self.starts[places + 1] - self.starts[places]
-        ends = np.cumsum(sizes)
-        flat = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[places] - ends + sizes, sizes)]
-        bounds = np.concatenate([[0], ends])[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        flat, sizes = self.held_ids(places[coded.indices.to_numpy()])
+        bounds = np.concatenate([[0], np.cumsum(sizes)])[words.offsets.to_numpy() - words.offsets[0].as_py()]
         flat = np.insert(flat, bounds[1:], end_id)
         return pa.ListArray.from_arrays(pa.array(bounds + np.arange(len(bounds)), pa.int32()), pa.array(flat, pa.int32()))
 
