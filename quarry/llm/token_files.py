@@ -23,7 +23,7 @@ STRIPE_BYTES = 64 << 20
 ROWS_PER_INDEX = 10_000
 BLOOM_FALSE_POSITIVES = 0.01
 # Distinct words whose ids one Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 WORDS_AT_ONCE = 10_000
 IDS = pa.list_(pa.int32())
 
@@ -36,8 +36,9 @@ def _is_closed(word: str) -> bool:
 class WordCache:
     """Token ids of texts, encoding every distinct word once.
 
-    The tokenizer must treat words that spaces or line feeds separate independently, and cut a
-    stop or comma off the letter before it, as those do that drop white space. One cache serves all batches of a Python worker.
+    The tokenizer must lower-case its input, treat words that spaces or line feeds separate
+    independently, and cut a stop or comma off the letter before it. One cache serves all
+    batches of a Python worker.
     """
 
     held: dict[str, WordCache] = {}
@@ -66,18 +67,20 @@ class WordCache:
         return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[places] - ends + sizes, sizes)], sizes
 
     def add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words)), strict=True))
+        self.place.update(zip(words, range(len(self.starts) - 1, len(self.starts) - 1 + len(words)), strict=True))
         self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes, dtype=np.int64)])
 
     def learn(self, words: list[str]) -> None:
         if len(self.place) + len(words) > REMEMBERED_WORDS:
             self.forget()
-        new = [word for word in words if word not in self.place]
+        # ASCII letters have the ids of their lower case, except in the tokenizer's special words.
+        forms = {word: word.lower() if word.isascii() and "|" not in word else word for word in words if word not in self.place}
+        new = [word for word in dict.fromkeys(forms.values()) if word not in self.place]
         # A stop or comma behind a letter has ids of its own, so "word," needs no encoding beside "word".
         closed = [word for word in new if _is_closed(word)]
         parts = dict.fromkeys(x for word in closed for x in (word[:-1], word[-1]))
-        open_words = [word for word in dict.fromkeys(new) | parts if word not in self.place and not _is_closed(word)]
+        open_words = [word for word in dict.fromkeys([*new, *parts]) if word not in self.place and not _is_closed(word)]
         # Many words in one call; the tokenizer tells which word each id belongs to.
         for at in range(0, len(open_words), WORDS_AT_ONCE):
             some = open_words[at : at + WORDS_AT_ONCE]
@@ -86,6 +89,7 @@ class WordCache:
         closed = [word for word in closed if word not in self.place]
         ids, sizes = self.held_ids(np.array([self.place[x] for word in closed for x in (word[:-1], word[-1])], np.int64))
         self.add(closed, ids, sizes.reshape(-1, 2).sum(axis=1))
+        self.place.update({word: self.place[form] for word, form in forms.items()})
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """Ids of each text, followed by ``end_id``."""
