@@ -8,14 +8,15 @@ positions as a key. Several walks, each with its own bits and positions, give it
 windows of documents keys; an equal key makes a candidate, and its edit distance is worked out
 exactly.
 
-Windows are as long as items, in size classes. An edit breaks at most two of an item's pairs of
+Two walks drift apart with every edit, so long items get their keys from several short pieces:
+one of them has no more than its share of the edits. Windows are as long as short items, in size
+classes, or as the pieces. An edit breaks at most two of an item's pairs of
 neighbouring words, so windows with too few such pairs can't be within the distance and get no
 keys.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,21 +31,18 @@ from quarry.llm.shared import Words, by_slices, byte_table, split_words
 MAX_EDITS = 0.2
 # Items of fewer words are left out: such phrases also occur by chance.
 LEAST_WORDS = 8
+# Items of twice as many words or more get their keys from pieces of this length.
+PIECE_WORDS = 12
 SAMPLES = 4
-RECALL = 0.95
-# Share of output positions that two walks have in common at the largest distance allowed.
-AGREEMENT = 0.62
+# With so many walks, at least 95 % of passages get a key of their item at the largest distance
+# allowed, whatever the item's length.
+WALKS = 19
 # Words of benchmark items that one pass over the documents looks for; bounds what is broadcast.
 BLOCK_WORDS = 2_000_000
 BYTES = byte_table(lower=True, only_letters=True)
 MATCHES = "array<struct<item: int, start: bigint, end: bigint, edits: int>>"
 
 
-def walks_for(recall: float, agreement: float = AGREEMENT, samples: int = SAMPLES) -> int:
-    """Walks after which a pair has had an equal key with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - agreement**samples))
-
-
 def size_class(n_words: int) -> int:
     """Window length for items of ``n_words``: the largest of 8, 10, 12, 15, ... that isn't longer."""
     size = LEAST_WORDS
@@ -53,6 +51,14 @@ def size_class(n_words: int) -> int:
     return size
 
 
+def pieces_of(n_words: int) -> tuple[int, list[int]]:
+    """Window length for an item of ``n_words``, and the first word of each piece that gets keys."""
+    if n_words < 2 * PIECE_WORDS:
+        return size_class(n_words), [0]
+    count = n_words // PIECE_WORDS
+    return PIECE_WORDS, [i * (n_words - PIECE_WORDS) // (count - 1) for i in range(count)]
+
+
 def _among(values: np.ndarray, held: np.ndarray) -> np.ndarray:
     """Which ``values`` are among the sorted ``held``."""
     return held[np.minimum(np.searchsorted(held, values), len(held) - 1)] == values
@@ -106,13 +112,18 @@ def closest_end(masks: dict[int, int], n: int, words: list[int]) -> tuple[int, i
 
 @dataclass
 class Items:
-    """Benchmark items with their keys by size class and walk."""
+    """Benchmark items with their keys by window length and walk.
+
+    Each key has its item and the place of its piece in the item. ``most_edits`` is how many
+    edits the best piece of an item can have, by window length.
+    """
 
     known: np.ndarray
     forward: list[dict[int, int]]
     backward: list[dict[int, int]]
     lengths: np.ndarray
-    keys: dict[int, list[tuple[list[np.ndarray], np.ndarray, np.ndarray]]]
+    keys: dict[int, list[tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]]]
+    most_edits: dict[int, int]
 
 
 def _pair_slots(words: Words) -> np.ndarray:
@@ -125,8 +136,14 @@ def index_items(texts: list[str | None]) -> Items:
     """Items of too few words stay in the list, but have no keys."""
     words = split_words(pa.array([x or "" for x in texts], pa.string()), BYTES)
     lengths, known = np.diff(words.bounds), np.zeros(1 << 22, np.uint8)
-    sizes = np.array([size_class(n) if n >= LEAST_WORDS else 0 for n in lengths.tolist()], np.int64)
-    known[_pair_slots(words)[np.repeat(sizes > 0, lengths)[:-1]]] = 1
+    known[_pair_slots(words)[np.repeat(lengths >= LEAST_WORDS, lengths)[:-1]]] = 1
+    pieces: dict[int, list[tuple[int, int]]] = {}
+    most_edits: dict[int, int] = {}
+    for item, n in enumerate(lengths.tolist()):
+        if n >= LEAST_WORDS:
+            size, offsets = pieces_of(n)
+            pieces.setdefault(size, []).extend((item, offset) for offset in offsets)
+            most_edits[size] = max(most_edits.get(size, 0), int(MAX_EDITS * n) // len(offsets))
     places: tuple[list[dict[int, int]], list[dict[int, int]]] = ([], [])
     for a, b in zip(words.bounds, words.bounds[1:], strict=False):
         own = words.hashes[a:b].tolist()
@@ -134,32 +151,35 @@ def index_items(texts: list[str | None]) -> Items:
             masks.append({})
             for bit, word in enumerate(order):
                 masks[-1][word] = masks[-1].get(word, 0) | 1 << bit
-    keys: dict[int, list[tuple[list[np.ndarray], np.ndarray, np.ndarray]]] = {}
-    for size in np.unique(sizes[sizes > 0]).tolist():
-        some, keys[size] = np.flatnonzero(sizes == size), []
-        for walk in range(walks_for(RECALL)):
+    keys: dict[int, list[tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]]] = {}
+    for size, held in sorted(pieces.items()):
+        owners, offsets = np.array(held, np.int64).T
+        keys[size] = []
+        for walk in range(WALKS):
             partial: list[np.ndarray] = []
-            _, found = walk_keys(words.hashes, words.bounds[some], size, walk, partial, learn=True)
+            _, found = walk_keys(words.hashes, words.bounds[owners] + offsets, size, walk, partial, learn=True)
             order = np.argsort(found, kind="stable")
-            keys[size].append((partial, found[order], some[order]))
-    return Items(known, *places, lengths, keys)
+            keys[size].append((partial, found[order], owners[order], offsets[order]))
+    return Items(known, *places, lengths, keys, most_edits)
 
 
 def _candidates(items: Items, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Item and first word of the windows that share a key with an item."""
+    """Items that share a key with a window, and the word where each would begin if nothing were edited before the window."""
     held = np.concatenate([[0], np.cumsum(items.known[_pair_slots(words)], dtype=np.int32)])
     tail = np.pad(held, (0, max(items.keys)), "edge")
     found_items, found_starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for size, walks in items.keys.items():
-        # The longest item of this class allows the most edits; windows may reach into the next text.
-        least = size - 1 - 2 * int(MAX_EDITS * (size * 5 // 4))
+        # Windows may reach into the next text.
+        least = size - 1 - 2 * items.most_edits[size]
         starts = np.flatnonzero(tail[size - 1 :][: len(held)] - held >= least)
-        for walk, (partial, keys, owners) in enumerate(walks):
+        for walk, (partial, keys, owners, offsets) in enumerate(walks):
             hit, made = walk_keys(words.hashes, starts, size, walk, partial)
             first, count = np.searchsorted(keys, made), np.searchsorted(keys, made, "right") - np.searchsorted(keys, made)
             place = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
             found_items.append(owners[place])
-            found_starts.append(np.repeat(starts[hit], count))
+            at = np.repeat(starts[hit], count)
+            text_starts = words.bounds[np.searchsorted(words.bounds, at, "right") - 1]
+            found_starts.append(np.maximum(at - offsets[place], text_starts))
     return np.concatenate(found_items), np.concatenate(found_starts)
 
 

@@ -47,6 +47,20 @@ def test_edited_passages_are_found_and_others_are_not():
     assert not any(decontamination.find_items(items, pa.array([prose(i, 400) for i in range(2000, 2050)])))
 
 
+def test_recall_at_the_largest_distance_does_not_depend_on_length():
+    rng = random.Random(3)
+    for n in (10, 15, 21, 23, 29, 38, 60, 100, 200):
+        texts, items = [], [prose(3000 + 1000 * n + i, n, 3000) for i in range(150)]
+        for item in items:
+            words = item.split()
+            for _ in range(n // 5):
+                at = rng.randrange(len(words))
+                words[at : at + 1] = rng.choice([[], ["changed"], [words[at], "added"]])
+            texts.append("before it " + " ".join(words) + " and behind")
+        found = decontamination.find_items(decontamination.index_items(items), pa.array(texts))
+        assert sum(i in {m["item"] for m in ms} for i, ms in enumerate(found)) >= 0.93 * len(items), n
+
+
 def test_places_and_odd_rows(spark):
     benchmark = spark.createDataFrame([(7, ITEMS[0]), (8, ITEMS[0]), (9, None), (10, "too short")], "item_id long, text string")
     text = "é " + prose(1, 30) + " — " + ITEMS[0].upper() + ", " + prose(2, 9)
