@@ -70,7 +70,7 @@ ofl-1.1 | font | sil open font license( (version |v ?)?1 1)? | ofl 1 1 | scripts
 odbl-1.0 | database | open (data commons open )?database license | odbl 1 0 | opendatacommons org licenses odbl
 odc-by | commons | open data commons attribution license | odc by 1 0 | opendatacommons org licenses by
 pddl-1.0 | dedication | public domain dedication and license | pddl 1 0 | opendatacommons org licenses pddl
-psf-2.0 | python | (python software foundation|psf) license( (version |v ?)?2)? | psf 2 0 | docs python org [0-9 ]*license
+psf-2.0 | license | (python software foundation|psf) license( (version |v ?)?2)? | psf 2 0 | docs python org [0-9 ]*license
 php-3.01 | php | (the )?php license( (version |v ?)?3 0?1)? | php 3 0?1 | php net license
 ruby | ruby | (the )?ruby license | ruby | -
 ncsa | ncsa | (university of illinois )?ncsa open source license | ncsa | opensource org licenses ncsa
@@ -102,9 +102,9 @@ boost-1.0 | granted | permission is hereby granted free of charge to any person
 unlicense | unencumbered | this is free and unencumbered software released into the public domain
 public-domain | domain | (released|placed|dedicated) (in|into|to) the public domain
 public-domain | domain | (is|are) in the public domain
-warranty | warranty | without warrant(y|ies) (or conditions )?of any kind
+warranty | warrant | without warrant(y|ies) (or conditions )?of any kind
 proprietary | proprietary | (confidential and proprietary|proprietary and confidential)
-proprietary | distribution | unauthori[sz]ed (copying|reproduction|distribution)[a-z ]{0,40} (prohibited|forbidden)
+proprietary | unauthori | unauthori[sz]ed (copying|reproduction|distribution)[a-z ]{0,40} (prohibited|forbidden)
 proprietary | permission | (may not|no part[a-z ]{0,40}) be (reproduced|copied|distributed)[a-z ]{0,60} without[a-z ]{0,20} permission
 """
 
@@ -125,13 +125,14 @@ copyright | copyright | copyright( c)?( [12][0-9]{3})+
 # Base phrases with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 # Parts of words without which neither a phrase nor a rule can match.
-HINTS = ("licen", "rights", "cc", "domain", "copyright", "spdx", "warrant", "permi", "redistribut", "proprietary", "gpl", "wtfpl", "compliance", "creativecommons")
+HINTS = ("licen", "rights", "cc", "domain", "copyright", "copyleft", "spdx", "warrant", "permi", "redistribut", "proprietary", "gpl", "wtfpl", "compliance")
+HINTS += ("commons", "attribution", "unauthori", "mozilla", "eclipse", "joinup", "scripts", "mariadb")
 FINDINGS = "array<struct<label: string, weight: double, keyword: string, pattern: string>>"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A signature: what it says, how sure it is, the word that must occur, and its pattern."""
+    """A signature: what it says, how sure it is, a word or part of one that its pattern always has, and the pattern."""
 
     label: str
     weight: float

@@ -59,10 +59,42 @@ def test_specific_notices_take_the_place_of_general_ones(spark):
     assert found == [{"apache-2.0"}, {"gpl-2.0"}, {"apache", "apache-2.0"}, {"cc-by-sa"}, {"mit"}, set(), set()]
 
 
-def test_every_licence_name_is_found_and_hinted_at(spark):
+def examples(pattern: str) -> set[str]:
+    """Texts that a rule's pattern matches: every alternative, with the first and last character of each class."""
+
+    def read(i: int) -> tuple[set[str], int]:
+        done, now = set(), {""}
+        while i < len(pattern) and pattern[i] != ")":
+            if pattern[i] == "|":
+                done, now, i = done | now, {""}, i + 1
+                continue
+            if pattern[i] == "(":
+                part, i = read(i + 3 if pattern.startswith("(?:", i) else i + 1)
+            elif pattern[i] == "[":
+                end = pattern.index("]", i)
+                part, i = {pattern[i + 1], pattern[end - 1]}, end
+            else:
+                part = {pattern[i]}
+            times = re.compile(r"[?*+]|\{(\d+)(,\d+)?\}|").match(pattern, i + 1)
+            if times[0] in ("?", "*"):
+                part = part | {""}
+            elif times[1]:
+                part = {x * int(times[1]) for x in part}
+            now, i = {x + y for x in now for y in part}, times.end()
+        return done | now, i
+
+    pattern = pattern.removeprefix("(?<= )").removesuffix("(?= )")
+    return read(0)[0]
+
+
+def test_every_text_that_a_rule_matches_has_its_keyword_and_a_hint():
     assert len(licenses.rules()) > 200
     for rule in licenses.rules():
-        assert re.compile(rule.pattern)
+        for text in examples(rule.pattern):
+            assert re.search(rule.pattern, f" {text} "), (rule, text)
+            assert rule.keyword in text, (rule, text)
+            assert any(hint in text for hint in licenses.HINTS), (rule, text)
+    assert all(any(hint in phrase for hint in licenses.HINTS) for phrase in licenses.PHRASES)
 
 
 def test_phrase_places(spark):
