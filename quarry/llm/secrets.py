@@ -42,7 +42,7 @@ FORMATS = {
     "stripe": ("sk_live_", UPPER + LOWER + DIGITS, 24),
 }
 EXAMPLES = 150
-# Strings that could be a credential: long, of the formats' characters, with a digit.
+# Strings that could be a credential: long, of the formats' characters.
 CANDIDATE = r"[A-Za-z0-9_.\-]{16,}"
 SMOOTHING = 1e-4
 # Confidence of the merge test, and the log-likelihood ratio per character that a finding needs.
@@ -147,7 +147,7 @@ def find_secrets(text: str, formats: dict[str, Automaton]) -> list[tuple[str, in
                 found.append((match.start(), rank, kind, match.end()))
     for match in re.finditer(CANDIDATE, text):
         word = match[0].rstrip(".")
-        if not any(c.isdigit() for c in word):
+        if not word:
             continue
         # Ordinary text: any of the candidates' characters is as likely as the next.
         score, kind = max((log_likelihood(automaton, word), label) for label, automaton in formats.items())
@@ -164,15 +164,13 @@ def secrets(text: Column | str, formats: dict[str, Automaton]) -> Column:
     """
     # A quick look tells which texts can have a finding at all.
     near = r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|[0-9a-f]{16}|[A-Za-z0-9_.\-]{16}"
-    digit = r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|[0-9]|[0-9a-f]{16}|AKIA"
 
     @F.arrow_udf(SPANS)
     def find(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
         def spans(part: pa.Array) -> pa.Array:
-            maybe = pc.and_(pc.match_substring_regex(part, digit), pc.match_substring_regex(part, near))
-            whole = pc.if_else(maybe, part, "").to_pylist()
+            whole = pc.if_else(pc.match_substring_regex(part, near), part, "").to_pylist()
             names = ("kind", "start", "end")
             return pa.array([[dict(zip(names, x, strict=True)) for x in find_secrets(text, formats)] if text else [] for text in whole], kind)
 
