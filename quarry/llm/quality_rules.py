@@ -1,6 +1,7 @@
 """Quality rules for documents: plain counts, and resemblance to trusted text.
 
-Words and pairs of neighbouring words are hashed into a fixed number of slots. How often each
+Words and pairs of neighbouring words are hashed into slots, more of them the more trusted text
+there is: with too few, rare words of bad documents hide behind common ones. How often each
 slot occurs in trusted documents, and how often in the whole corpus, gives two multinomial
 distributions; the log of their ratio, averaged over a document's words and pairs, says how
 much the document resembles the trusted ones. Everything runs as Spark expressions over a
@@ -9,15 +10,18 @@ document's row, so texts are never shuffled.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.shared import SPACE_CLASS, WORD, labelled_sample, materialized
 
-SLOTS = 1 << 14
+# Words and pairs of trusted text for each slot, at least; fewer say too little about a slot.
+LEAST_PER_SLOT = 15
+# Every task holds the ratios of all slots, which bounds their number.
+MOST_SLOTS = 1 << 20
 # Trusted documents that the target distribution is taken from, at most.
 MAX_TRUSTED_ROWS = 20_000
 # Count added to every slot of both distributions, so that rare slots of a small corpus say little.
@@ -50,23 +54,28 @@ def word_hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _slot(hashed: Column) -> Column:
-    return hashed.bitwiseAND(F.lit(SLOTS - 1)).cast("int")
+def slots_for(n: int) -> int:
+    """Number of slots for ``n`` words and pairs of trusted text, a power of two."""
+    return min(MOST_SLOTS, 1 << max(0, (n // LEAST_PER_SLOT).bit_length() - 1))
 
 
-def _pair_slot(hashes: Column, word: Column, i: Column) -> Column:
+def _slot(hashed: Column, slots: int) -> Column:
+    return hashed.bitwiseAND(F.lit(slots - 1)).cast("int")
+
+
+def _pair_slot(hashes: Column, word: Column, i: Column, slots: int) -> Column:
     """Slot of a word and the one behind it; the last word makes a pair with the text's end."""
-    return _slot(F.xxhash64(word, _next(hashes, i)))
+    return _slot(F.xxhash64(word, _next(hashes, i)), slots)
 
 
-def _counts(texts: DataFrame) -> list[int]:
+def _counts(texts: DataFrame, slots: int) -> np.ndarray:
     """How often each slot occurs in the column ``text``."""
     hashes = F.col("hashes")
     hashed = materialized(texts.select("text"), hashes=word_hashes(words_of(F.col("text"))))
-    slots = F.concat(F.transform(hashes, _slot), F.transform(hashes, lambda word, i: _pair_slot(hashes, word, i)))
-    found = [0] * SLOTS
-    for slot, count in hashed.select(F.explode(slots).alias("slot")).groupBy("slot").count().collect():
-        found[slot] = count
+    both = F.concat(F.transform(hashes, lambda word: _slot(word, slots)), F.transform(hashes, lambda word, i: _pair_slot(hashes, word, i, slots)))
+    rows = hashed.select(F.explode(both).alias("slot")).groupBy("slot").count().toArrow()
+    found = np.zeros(slots, np.int64)
+    found[rows["slot"].to_numpy()] = rows["count"].to_numpy()
     return found
 
 
@@ -76,20 +85,24 @@ def fit_ratios(
     """Log-likelihood ratio of each slot between trusted documents and the whole corpus.
 
     Trusted are the documents labelled 1, at most ``max_rows`` of them; the corpus counts in
-    full. Without trusted documents, or any words, all ratios are 0.
+    full. Without trusted documents, or any words, there is one slot with ratio 0.
     """
     trusted = labelled_sample(docs, labels.where(F.col(label_col) == 1), id_col, text_col, label_col, max_rows)
-    target, raw = _counts(trusted), _counts(docs.select(F.coalesce(text_col, F.lit("")).alias("text")))
-    if not any(target) or not any(raw):
-        return [0.0] * SLOTS
-    shares = [[(n + SMOOTHING) / (total + SMOOTHING * SLOTS) for n in counts] for counts, total in ((target, sum(target)), (raw, sum(raw)))]
-    return [math.log(a / b) for a, b in zip(*shares, strict=True)]
+    target = _counts(trusted, MOST_SLOTS)
+    slots = slots_for(int(target.sum()))
+    # Slots are the low bits of a hash, so counts of fewer slots are sums of these.
+    target, raw = target.reshape(-1, slots).sum(axis=0), _counts(docs.select(F.coalesce(text_col, F.lit("")).alias("text")), slots)
+    if not target.any() or not raw.any():
+        return [0.0]
+    shares = [(counts + SMOOTHING) / (counts.sum() + SMOOTHING * slots) for counts in (target, raw)]
+    return np.log(shares[0] / shares[1]).tolist()
 
 
 def mean_ratio(hashes: Column, ratios: list[float]) -> Column:
     """Log-likelihood ratio of a document per word and pair; 0 without words."""
-    table = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
-    own = F.transform(hashes, lambda word, i: F.get(table, _slot(word)) + F.get(table, _pair_slot(hashes, word, i)))
+    slots = len(ratios)
+    known = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<float>")
+    own = let(known, lambda table: F.transform(hashes, lambda word, i: F.get(table, _slot(word, slots)).cast("double") + F.get(table, _pair_slot(hashes, word, i, slots))))
     total = F.aggregate(own, F.lit(0.0), lambda a, b: a + b)
     return F.when(F.size(hashes) > 0, total / (2 * F.size(hashes))).otherwise(0.0)
 

@@ -23,10 +23,10 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
 
 def test_rule_counts_match_a_plain_version(spark):
     docs = odd_documents(spark).select("doc_id", "text").union(spark.createDataFrame(list(enumerate(TEXTS, 70)), "doc_id long, text string"))
-    counts = quality_rules.rule_counts(docs, [0.0] * quality_rules.SLOTS)
+    counts = quality_rules.rule_counts(docs, [0.0])
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     assert sorted(tuple(r) for r in counts.select(*columns).collect()) == sorted(plain_counts(r["text"]) for r in docs.collect())
-    assert quality_rules.rule_counts(no_documents(spark), [0.0] * quality_rules.SLOTS).count() == 0
+    assert quality_rules.rule_counts(no_documents(spark), [0.0]).count() == 0
 
 
 def test_texts_unlike_the_trusted_ones_are_dropped(spark):
@@ -39,6 +39,15 @@ def test_texts_unlike_the_trusted_ones_are_dropped(spark):
     assert set(quality_rules.fit_ratios(no_documents(spark), docs.select("doc_id", "quality"))) == {0.0}
 
 
+def test_slots_follow_the_trusted_text(spark):
+    found = []
+    for n in (20, 80):
+        docs = spark.createDataFrame([(i, prose(i, 300), 1) for i in range(n)], "doc_id long, text string, quality int")
+        found.append(len(quality_rules.fit_ratios(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))))
+    assert found == [512, 2048]
+    assert quality_rules.slots_for(0) == 1
+
+
 def notices(spark, texts: list[str | None]) -> list[list[str]]:
     words = licenses.normal_words(F.lower(F.coalesce("text", F.lit(""))))
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", words.alias("words"))
