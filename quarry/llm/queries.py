@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, html_text, licenses, mixing, quality_classifier, quality_rules, secrets, simhash, token_files, toxicity
+from quarry.llm import centroids, decontamination, html_text, language, licenses, mixing, quality_classifier, quality_rules, secrets, simhash, token_files, toxicity
 from quarry.llm.shared import materialized, run_folder
 from quarry.sources.tables import read_table
 
@@ -19,6 +19,7 @@ END_ID = 2
 # Documents with these remainders of crc32(id) are held out from training, and the score from which a label counts as 1.
 TOXICITY_FOLDS, HELD_OUT_TOXICITY = 3, 1
 QUALITY_FOLDS, HELD_OUT_QUALITY = 4, 2
+LANGUAGE_FOLDS, HELD_OUT_LANGUAGE = 5, 0
 LEAST_SCORE = 0.7
 
 
@@ -122,3 +123,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     words = taken.groupBy(F.col("id").alias("_id"), F.col("copy").alias("_copy")).agg(F.sum("words").alias("taken"))
     joined = documents.join(words, F.col("id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy")), "left")
     return joined.select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the documents that aren't held out."""
+    documents, held_out = read_table(spark, folder, "documents"), _fold(LANGUAGE_FOLDS) == HELD_OUT_LANGUAGE
+    found = language.predict("text", language.train(documents.where(~held_out)))
+    scored = documents.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return scored.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every usable vector, with a checksum of its centroid."""
+    found = centroids.clusters(centroids.integer_vectors(read_table(spark, folder, "embeddings")))
+    checksum = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", checksum.alias("centroid_sha256"))
