@@ -48,3 +48,9 @@ def year_month(ts: Column) -> Column:
 def calendar_month(date_text: Column) -> Column:
     """``YYYY-MM``: the first seven characters of an ISO-style date string."""
     return F.substring(date_text, 1, 7)
+
+
+def iso_day(text: Column) -> Column:
+    """The date in the first ten characters, written ``YYYY-MM-DD``; null if there is none."""
+    day = F.substring(text, 1, 10)
+    return F.when(day.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), day.try_cast("date"))

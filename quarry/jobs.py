@@ -16,14 +16,19 @@ monthly-crime-counts       INCIDENTS OUTPUT
 top-crime-types-ranked     INCIDENTS OUTPUT
 top-crime-types-limit      INCIDENTS OUTPUT
 word-count                 PROFILE INPUT OUTPUT
-parse-incidents            LINES RECORDS_TABLE QUARANTINE_TABLE
+parse-incidents            EXPORTS RECORDS_TABLE QUARANTINE_TABLE
 split-incidents            LINES OUTPUT
-upsert-incidents           LINES TABLE_PATH
+upsert-incidents           LINES TABLE_PATH BATCH_NUMBER
 dedupe-orders              ORDERS TABLE
+incident-history           TABLES NEW_TABLE
+text-search-index          TABLES NEW_TABLE
+sales-facts                TABLES NEW_TABLE (and NEW_TABLE_rejected)
 =========================  ==========================================================
 
-``LINES`` is a Parquet table of raw incident lines ``(src_file, line_no, line)``; tables
-named ``*_TABLE`` or ``TABLE`` are catalog tables, replaced by each run.
+``EXPORTS`` is a folder of raw incident files and ``LINES`` a Parquet table of their lines
+``(src_file, line_no, line)``. ``TABLES`` is a folder of Parquet tables (see ``quarry.reports``).
+``RECORDS_TABLE``, ``QUARANTINE_TABLE`` and ``TABLE`` are catalog tables, replaced by each run;
+``NEW_TABLE`` must not exist yet.
 """
 
 from __future__ import annotations
@@ -34,6 +39,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry import tables
 from quarry.plans import incidents, retail, text
 from quarry.schemas import CRIME_HEADER, CUSTOMER_NAME_FIELDS, ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA
 from quarry.sinks import incident_table
@@ -195,6 +201,9 @@ def main(argv: list[str] | None = None) -> int:
         ("split-incidents", ["lines", "output"]),
         ("upsert-incidents", ["lines", "table", "batch_number"]),
         ("dedupe-orders", ["orders", "table"]),
+        ("incident-history", ["tables", "new_table"]),
+        ("text-search-index", ["tables", "new_table"]),
+        ("sales-facts", ["tables", "new_table"]),
     ]:
         p = sub.add_parser(name)
         for a in args:
@@ -225,6 +234,12 @@ def main(argv: list[str] | None = None) -> int:
         upsert_incidents_job(spark, ns.lines, ns.table, int(ns.batch_number))
     elif ns.program == "dedupe-orders":
         dedupe_orders_job(spark, ns.orders, ns.table)
+    elif ns.program == "incident-history":
+        tables.incident_history(spark, ns.tables, ns.new_table)
+    elif ns.program == "text-search-index":
+        tables.text_search_index(spark, ns.tables, ns.new_table)
+    elif ns.program == "sales-facts":
+        tables.sales_facts(spark, ns.tables, ns.new_table)
     return 0
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_dir
+
 
 def rank_at_most(
     df: DataFrame,
@@ -46,3 +48,30 @@ def rank_at_most(
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``: each task keeps its own top ``k`` before merging."""
     return df.orderBy(*order).limit(k)
+
+
+def values_at(df: DataFrame, group: str, measure: str, places: Sequence[int]) -> dict[tuple, object]:
+    """The values that stand at ``places`` (from 1) when a group's values are sorted: ``{(group, place): value}``.
+
+    No task sorts a whole group. Equal values are counted first; the counts are dealt out by
+    range, and each range's total tells in which one a place falls. ``measure`` must not be null,
+    and places beyond a group's size are left out.
+    """
+    checkpoint_dir(df.sparkSession)
+    counts = df.groupBy(group, measure).agg(F.count(F.lit(1)).alias("n"))
+    ranges = counts.repartitionByRange(group, measure).withColumn("part", F.spark_partition_id()).checkpoint()
+    totals = ranges.groupBy(group, "part").agg(F.sum("n").alias("n")).orderBy(group, "part").collect()
+    wanted, before, at = [], 0, None
+    for row in totals:
+        before, at = (before if row[group] == at else 0), row[group]
+        wanted += [(at, row["part"], place, place - before) for place in places if before < place <= before + row["n"]]
+        before += row["n"]
+    if not wanted:
+        return {}
+    kind = df.schema[group].dataType.simpleString()
+    looked_for = df.sparkSession.createDataFrame(wanted, f"{group} {kind}, part int, place long, rest long")
+    within = Window.partitionBy(group, "part").orderBy(measure)
+    running = ranges.join(F.broadcast(looked_for.select(group, "part").distinct()), [group, "part"], "left_semi").withColumn("upto", F.sum("n").over(within))
+    inside = (F.col("upto") >= F.col("rest")) & (F.col("upto") - F.col("n") < F.col("rest"))
+    found = running.join(F.broadcast(looked_for), [group, "part"]).where(inside)
+    return {(row[group], row["place"]): row[measure] for row in found.collect()}

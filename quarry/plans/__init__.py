@@ -16,11 +16,19 @@ _HERE = Path(__file__).parent
 
 
 def duckdb_sql(name: str) -> str | None:
-    """The DuckDB statement stating the result of analysis ``name``, if one exists."""
+    """The DuckDB statement stating the result of analysis ``name``, if one exists.
+
+    A statement that names ``{_part}`` has the text of ``_part.sql`` put in there.
+    """
     path = _HERE / f"{name}.sql"
-    return path.read_text() if path.exists() else None
+    if not path.exists():
+        return None
+    sql = path.read_text()
+    for part in _HERE.glob("_*.sql"):
+        sql = sql.replace(f"{{{part.stem}}}", part.read_text())
+    return sql
 
 
 def duckdb_sql_names() -> list[str]:
     """Names of the analyses that have a DuckDB statement."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for p in _HERE.glob("[!_]*.sql"))

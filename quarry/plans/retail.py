@@ -147,10 +147,13 @@ def daily_revenue_all(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 # Spark SQL form of the all-status daily revenue, for jobs that register named views.
 DAILY_REVENUE_ALL_VIEWS_SQL = """
-SELECT o.order_date, CAST(sum(i.order_item_subtotal) AS DOUBLE) AS total_rev
-FROM orders o JOIN order_items i ON o.order_id = i.order_item_order_id
-GROUP BY o.order_date
-ORDER BY o.order_date
+WITH totals AS (
+  SELECT order_item_order_id AS order_id, sum(order_item_subtotal) AS revenue FROM order_items GROUP BY order_item_order_id
+)
+SELECT order_date, CAST(sum(revenue) AS DOUBLE) AS total_rev
+FROM orders JOIN totals USING (order_id)
+GROUP BY order_date
+ORDER BY order_date
 """
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import incidents, retail, text
+from quarry.plans import baskets, customers, incidents, patterns, retail, text
 from quarry.sources import incidents as incident_lines
 from quarry.sources.tables import read_table
 
@@ -157,6 +157,30 @@ def product_name_collisions(spark: SparkSession, base: str) -> DataFrame:
     return retail.product_name_collisions(_products(spark, base))
 
 
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    return baskets.products_bought_together(_orders(spark, base), _items(spark, base))
+
+
+def product_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    return baskets.product_recommendations(_orders(spark, base), _items(spark, base), _products(spark, base))
+
+
+def customer_rfm_scores(spark: SparkSession, base: str) -> DataFrame:
+    return customers.customer_rfm_scores(_orders(spark, base), _items(spark, base))
+
+
+def repeat_purchase_rate(spark: SparkSession, base: str) -> DataFrame:
+    return customers.repeat_purchase_rate(_orders(spark, base))
+
+
+def rolling_active_customers(spark: SparkSession, base: str) -> DataFrame:
+    return customers.rolling_active_customers(_orders(spark, base))
+
+
+def misspelled_customers(spark: SparkSession, base: str) -> DataFrame:
+    return customers.misspelled_customers(_customers(spark, base))
+
+
 # Incidents ----------------------------------------------------------------------------
 
 
@@ -252,6 +276,18 @@ def incident_reclassifications(spark: SparkSession, base: str) -> DataFrame:
     return incidents.incident_reclassifications(_crime_lines(spark, base))
 
 
+def near_repeat_incidents(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.near_repeat_incidents(_crime_lines(spark, base))
+
+
+def incident_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.incident_hotspots(_crime_lines(spark, base))
+
+
+def incident_surges(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.incident_surges(_crime_lines(spark, base))
+
+
 # Text ---------------------------------------------------------------------------------
 
 
@@ -285,3 +321,7 @@ def distinct_words_approx(spark: SparkSession, base: str) -> DataFrame:
 
 def top_words_approx(spark: SparkSession, base: str) -> DataFrame:
     return text.top_words_approx(_text_lines(spark, base))
+
+
+def file_keywords(spark: SparkSession, base: str) -> DataFrame:
+    return text.file_keywords(_text_lines(spark, base))

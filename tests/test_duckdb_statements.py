@@ -12,7 +12,7 @@ import duckdb
 import pytest
 
 from compare import bag_diff, same_bag, spark_rows
-from quarry import reports
+from quarry import reports, tables
 from quarry.plans import duckdb_sql, duckdb_sql_names
 
 TABLES = ["shop_orders", "order_items", "products", "categories", "customers", "crime_lines", "text_lines"]
@@ -33,7 +33,7 @@ def duckdb_rows(folder: str, sql: str):
 def test_matches_duckdb_statement(spark, data_dir, name, folder):
     base = os.path.join(data_dir, folder)
     cols, expected = duckdb_rows(base, duckdb_sql(name))
-    df = getattr(reports, name)(spark, base)
+    df = getattr(reports if hasattr(reports, name) else tables, name)(spark, base)
     assert df.columns == cols
     got = spark_rows(df)
     assert expected, "the statement should return rows on these tables"
