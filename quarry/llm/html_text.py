@@ -20,18 +20,31 @@ from pyspark.sql import types as T
 
 from quarry.llm.shared import by_slices
 
-# A comment, declaration or tag. An unclosed tag ends at the next one; quoted values may hold any sign.
-ATTRIBUTES = r"""(?>(?:[^<>"']+|"[^"]{0,5000}"|'[^']{0,5000}'|["'])*)"""
+# A comment, declaration or tag. An unclosed tag ends at the next one; a quoted value may hold any sign.
+ATTRIBUTES = r"""(?>(?:[^<>=]+|=\s*+(?:"[^"]*"|'[^']*')|=)*)"""
 TAG = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/<>]*)({ATTRIBUTES})(?:>|(?=<)|\Z)", re.DOTALL)
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 # Elements whose content isn't text to read.
-HIDDEN = frozenset("head script style noscript template svg iframe object canvas select textarea button title math video audio map datalist".split())
+HIDDEN = frozenset("script style noscript template svg iframe object canvas select textarea button title math video audio map datalist".split())
 # Among them, those in which tags don't count.
 RAW = frozenset("script style textarea title iframe noscript".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 ARTICLE = frozenset("article main".split())
-AROUND = frozenset("nav header footer aside form menu dialog".split())
+AROUND = frozenset("nav header footer aside menu dialog form".split())
+# Elements that end where one of these begins, unless one of the second group has been opened in between.
+ENDS = {
+    "li": ("li", "ul ol menu"),
+    "dt": ("dt dd", "dl"),
+    "dd": ("dt dd", "dl"),
+    "td": ("td th", "table"),
+    "th": ("td th", "table"),
+    "tr": ("td th tr", "table"),
+    "tbody": ("td th tr thead tbody", "table"),
+    "tfoot": ("td th tr thead tbody", "table"),
+    "option": ("option", "select datalist"),
+}
+ENDS = {tag: (ended.split(), within.split()) for tag, (ended, within) in ENDS.items()}
 # Words in class names, ids and roles of parts that stand around the article, or that hold it.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent contentinfo "
@@ -40,6 +53,8 @@ ASIDE_WORDS = frozenset(
     "sidebar signup social sponsor sponsored subscribe tags toc toolbar widget".split()
 )
 TEXT_WORDS = frozenset("article body content entry main post story text".split())
+# First words of names that only tell what a part has or belongs to, such as has-sidebar or tag-search.
+TELLS_OTHER = frozenset("category has have hide is no not show tag type with without".split())
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "in_article", "set_aside")
 # Labelled blocks, made up to show each kind of block: the features in order, then 1 for main text.
@@ -111,38 +126,69 @@ def _says(tag: str, attributes: str) -> int:
     """1 for an element that holds an article, 2 for one that stands aside, 0 for any other."""
     if tag in AROUND:
         return 2
-    words = {w for value in NAMED.findall(attributes) for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())} if attributes else set()
-    if words & ASIDE_WORDS and tag not in ("body", "html", "main"):
-        return 2
-    return int(tag in ARTICLE or bool(words & TEXT_WORDS) and tag not in ("body", "html"))
+    if tag in ("body", "html"):
+        return 0
+    article = tag in ARTICLE
+    for value in NAMED.findall(attributes) if attributes else ():
+        for name in value.strip("\"'").split():
+            words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+            if words and words[0] not in TELLS_OTHER:
+                if tag != "main" and not ASIDE_WORDS.isdisjoint(words):
+                    return 2
+                article = article or tag not in INLINE and not TEXT_WORDS.isdisjoint(words)
+    return int(article)
+
+
+@dataclass
+class Aside:
+    """An element that stands aside, the one around it (-1: none), and what it holds."""
+
+    tag: str
+    around: int
+    words: int = 0
+    holds_article: bool = False
+
+    def is_page(self, words: int) -> bool:
+        """Whether it is rather a wrapper around the whole page, of ``words`` words."""
+        wraps = self.tag == "form" or self.holds_article and self.tag not in AROUND
+        return wraps and 2 * self.words > words
 
 
 def page_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     """Text, number of linked words, and whether it is in an article and set aside, for each block of a page.
 
-    Character references are decoded; white space within a block is one space.
+    Character references are decoded; white space within a block is one space. Everything in a
+    part that stands aside does so too, unless the part turns out to hold the article.
     """
-    blocks: list[tuple[str, int, bool, bool]] = []
-    # Open elements that matter, with what they say; 3 stands for hidden ones.
-    around: list[tuple[str, int]] = []
+    blocks: list[tuple[str, int, bool, int]] = []
+    asides: list[Aside] = []
+    # Open elements: tag, whether hidden, whether in an article, number of the innermost aside. And where each tag is open.
+    around: list[tuple[str, bool, bool, int]] = [("", False, False, -1)]
+    places: dict[str, list[int]] = {}
     parts, linked, in_link, at = [], 0, False, 0
 
     def close_block() -> None:
         nonlocal linked
         if text := " ".join(html.unescape("".join(parts)).split()):
-            says = [kind for _, kind in around]
-            # A part stands aside if it says so within the innermost article.
-            inner = max((i for i, (tag, _) in enumerate(around) if tag in ARTICLE), default=-1)
-            blocks.append((text, linked, 1 in says, 2 in says[inner + 1 :]))
+            _, _, article, aside = around[-1]
+            blocks.append((text, linked, article, aside))
+            if aside >= 0:
+                asides[aside].words += text.count(" ") + 1
         parts.clear()
         linked = 0
 
     def take(text: str) -> None:
         nonlocal linked
-        if text and not (around and around[-1][1] == 3):
+        if text and not around[-1][1]:
             parts.append(text)
             linked += len(text.split()) if in_link else 0
 
+    def close(place: int) -> None:
+        while len(around) > place:
+            places[around.pop()[0]].pop()
+
+    last = lambda tags: max((places[tag][-1] for tag in tags if places.get(tag)), default=0)
+
     while at < len(page):
         match = TAG.search(page, at)
         take(page[at : match.start()] if match else page[at:])
@@ -156,22 +202,50 @@ def page_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
             take(" ")
         elif tag == "a":
             in_link = not closing
-        if parts and tag not in INLINE:
+        inline = tag in INLINE
+        if parts and not inline:
             close_block()
         if closing:
-            depth = max((i for i, (name, _) in enumerate(around) if name == tag), default=-1)
-            if depth >= 0:
-                del around[depth:]
-        elif tag in RAW:
+            if place := last([tag]):
+                # What stands aside within a line is a block of its own.
+                if parts and around[place][3] != around[place - 1][3]:
+                    close_block()
+                close(place)
+            continue
+        if not inline and (place := last(["p"])) and place == len(around) - 1:
+            close(place)
+        if tag in ENDS:
+            ended, within = ENDS[tag]
+            if (place := min((places[t][-1] for t in ended if places.get(t) and places[t][-1] > last(within)), default=0)):
+                close(place)
+        if tag in EMPTY:
+            continue
+        _, hidden, article, aside = around[-1]
+        if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}[\s/>]", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
-            around.append((tag, 3))
-        elif tag in HIDDEN:
-            around.append((tag, 3))
-        elif tag not in EMPTY and tag not in INLINE and tag != "p":
-            around.append((tag, 3 if around and around[-1][1] == 3 else _says(tag, match[3])))
+        says = 0 if hidden else _says(tag, match[3])
+        if inline and says != 2 and tag not in HIDDEN:
+            continue
+        if says == 2:
+            if inline and parts:
+                close_block()
+            asides.append(Aside(tag, aside))
+            aside = len(asides) - 1
+        elif aside >= 0 and (tag in ARTICLE or tag == "h1"):
+            asides[aside].holds_article = True
+        places.setdefault(tag, []).append(len(around))
+        around.append((tag, hidden or tag in HIDDEN, article or says == 1, aside))
     close_block()
-    return blocks
+    words = sum(text.count(" ") + 1 for text, *_ in blocks)
+    for part in reversed(asides):
+        if part.around >= 0:
+            asides[part.around].words += part.words
+            asides[part.around].holds_article |= part.holds_article and part.is_page(words)
+    set_aside: list[bool] = []
+    for part in asides:
+        set_aside.append(not part.is_page(words) or part.around >= 0 and set_aside[part.around])
+    return [(text, links, article, aside >= 0 and set_aside[aside]) for text, links, article, aside in blocks]
 
 
 def block_features(pages: list[list[tuple[str, int, bool, bool]]]) -> np.ndarray:
