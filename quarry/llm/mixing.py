@@ -15,10 +15,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.shared import SPACE_CLASS, WORD
+from quarry.llm.shared import WORD
 from quarry.session import checkpoint_dir
 
 BLOCK_WORDS = 1 << 15
@@ -165,29 +165,21 @@ def mix(
     )
 
 
-def first_words(text: Column | str, count: Column | str) -> Column:
-    """``text`` up to the end of its word number ``count``."""
-    trimmed = F.regexp_replace(text, f"^[{SPACE_CLASS}]+", "")
-    pieces = F.split(trimmed, f"(?=[{SPACE_CLASS}][^{SPACE_CLASS}])")
-    return F.regexp_replace(F.array_join(F.slice(pieces, F.lit(1), F.col(count).cast("int")), ""), f"[{SPACE_CLASS}]+$", "")
-
-
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """The mixed corpus: ``(shard, place, document)`` with one row each time a document is taken.
+    """The mixed corpus in training order: the columns of ``docs``, one row each time a document is taken.
 
-    ``document`` holds the columns of ``docs``. Its text is cut where a source's quota ends,
-    which concerns one document of a source at most. Sort by ``shard`` and ``place`` for the
-    order of training.
+    Documents are taken whole. Where a source's quota ends within one, it is taken if more than
+    half of it lies before that end. Each partition holds whole shards, one after the other, with
+    their rows in random order, so files written from the result can be trained on as they are.
     """
     _, taken = mix(docs, id_col, text_col, source_col, **options)
-    taken = taken.select(F.col("id").alias("_id"), F.col("copy").alias("_taken_copy"), "size", "words", "shard", "place")
+    taken = taken.where("2 * words >= size").select(F.col("id").alias("_id"), F.col("copy").alias("_taken_copy"), "shard", "place")
     size = F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(WORD))
     numbered = docs.select(
         F.struct(*[docs[name] for name in docs.columns]).alias("document"),
         F.col(id_col).alias("_doc"),
-        F.row_number().over(Window.partitionBy(id_col).orderBy(source_col, size)).alias("_copy"),
+        F.row_number().over(Window.partitionBy(id_col).orderBy(source_col, size, text_col)).alias("_copy"),
     )
     # Compared by difference, so that rows stay where the numbering by id has put them.
     joined = numbered.join(taken, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_copy") - F.col("_taken_copy") == 0))
-    text = F.when(F.col("words") < F.col("size"), first_words(f"document.{text_col}", "words")).otherwise(F.col(f"document.{text_col}"))
-    return joined.select("shard", "place", F.col("document").withField(text_col, text).alias("document"))
+    return joined.select("shard", "place", "document").repartition("shard").sortWithinPartitions("shard", "place").select("document.*")

@@ -118,11 +118,11 @@ def token_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document the mix of all sources takes."""
+    """How many words of every document the mix of all sources takes, and into which shards they go."""
     documents, taken = mixing.mix(read_table(spark, folder, "documents"))
-    words = taken.groupBy(F.col("id").alias("_id"), F.col("copy").alias("_copy")).agg(F.sum("words").alias("taken"))
+    words = taken.groupBy(F.col("id").alias("_id"), F.col("copy").alias("_copy")).agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards"))
     joined = documents.join(words, F.col("id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy")), "left")
-    return joined.select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    return joined.select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "shards")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,16 +121,18 @@ def token_ids(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", by_id: bool = True
 ) -> None:
-    """Writes ``(position, id, ids)`` to a new folder of ORC files, in ascending order of the id.
+    """Writes ``(position, id, ids)`` to a new folder of ORC files.
 
-    Texts are dealt out by ranges of ids first and encoded where they are written, so ids
-    aren't shuffled. ``position`` grows along the files; it settles the order of rows that
-    repeat an id. Rows without an id come first.
+    Documents are written in ascending order of the id, those without one first, or in the order
+    in which ``docs`` holds them if ``by_id`` is false. Texts are dealt out by ranges of ids first
+    and encoded where they are written, so ids aren't shuffled. ``position`` grows along the
+    files; it settles the order of rows that repeat an id.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.repartitionByRange("id").sortWithinPartitions("id")
+    if by_id:
+        rows = rows.repartitionByRange("id").sortWithinPartitions("id")
     rows = rows.select(F.monotonically_increasing_id().alias("position"), "id", token_ids("text", tokenizer_file, end_id).alias("ids"))
     options = {
         "orc.stripe.size": STRIPE_BYTES,

@@ -52,13 +52,20 @@ def test_each_source_gets_its_target(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
 
 
-def test_mixed_texts_hold_the_words_taken(spark):
+def test_documents_are_mixed_whole_and_in_random_order(spark, scratch):
     docs = documents(spark)
-    plan = sorted((r["id"], r["words"]) for r in mixing.mix(docs, block_words=500)[1].collect())
-    texts = mixing.mixed_documents(docs, block_words=500).select("document.*").collect()
-    assert sorted((r["doc_id"], len(r["text"].split())) for r in texts) == plan
+    taken = mixing.mix(docs, block_words=500, shard_words=4000)[1].collect()
+    mixed = mixing.mixed_documents(docs, block_words=500, shard_words=4000)
+    mixed.write.parquet(f"{scratch}/mixed")
+    rows = spark.read.parquet(f"{scratch}/mixed").select("*", "_metadata.file_name", "_metadata.row_index").collect()
+    assert sorted(r["doc_id"] for r in rows) == sorted(r["id"] for r in taken if 2 * r["words"] >= r["size"])
     whole = {r["doc_id"]: r["text"] for r in docs.collect()}
-    assert all(whole[r["doc_id"]].startswith(r["text"]) for r in texts)
+    assert all(whole[r["doc_id"]] == r["text"] for r in rows)
+    place = {(r["id"], r["shard"]): r["place"] for r in taken}
+    order = [r["doc_id"] for r in sorted(rows, key=lambda r: (r["file_name"], r["row_index"]))]
+    assert len(place) > 300 and order != sorted(order)
+    # Copies of a document are spread: hardly any stand next to each other.
+    assert sum(a == b for a, b in zip(order, order[1:])) < len(order) / 50
 
 
 def test_odd_rows(spark):
@@ -66,6 +73,6 @@ def test_odd_rows(spark):
     all_docs, taken = mixing.mix(docs)
     assert all_docs.count() == docs.count()
     assert {r["id"] for r in taken.collect()} <= {1, 5, 6, 7, None}
-    assert mixing.mixed_documents(docs).select("document.*").columns == docs.columns
-    assert mixing.mixed_documents(docs).count() == taken.count()
+    assert mixing.mixed_documents(docs).columns == docs.columns
+    assert mixing.mixed_documents(docs).count() == taken.where("2 * words >= size").count()
     assert [part.count() for part in mixing.mix(no_documents(spark))] == [0, 0]
