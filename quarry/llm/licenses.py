@@ -9,6 +9,7 @@ also an "apache license". Everything runs as Spark expressions over a document's
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column
@@ -145,15 +146,23 @@ def _table(text: str) -> list[list[str]]:
 
 
 def rules() -> list[Rule]:
-    """All rules in their order: identifiers, addresses, licence texts, grants, names, general notices."""
+    """All rules in their order: identifiers, addresses, licence texts, grants, names, general notices.
+
+    Identifiers come longest first, so that one isn't found at the beginning of another.
+    """
     whole = lambda pattern: f"(?<= )(?:{pattern.replace(',?', '')})(?= )"
     licences, found = _table(LICENCES), []
-    found += [Rule(label, 1.0, "spdx", whole(f"spdx license identifier {short}")) for label, _, _, short, _ in licences if short != "-"]
+    identifiers = sorted(((short, label) for label, _, _, short, _ in licences if short != "-"), key=lambda row: -len(row[0]))
+    first_word = lambda short: re.match("[a-z0-9]+", short)[0]
+    found += [Rule(label, 1.0, "spdx", whole(f"spdx license identifier {short}")) for short, label in identifiers]
     found += [Rule(label, 1.0, site.split(" ")[0], whole(site)) for label, _, _, _, site in licences if site != "-"]
     found += [Rule(label, 0.9, keyword, whole(pattern)) for label, keyword, pattern in _table(SENTENCES)]
     grant = "(?:licensed|released|distributed|available|published|provided) (?:under|subject to) (?:the )?(?:terms (?:of|and conditions of) )?(?:the )?"
     found += [Rule(label, 0.95, keyword, whole(f"{grant}(?:{name})")) for label, keyword, name, _, _ in licences]
+    found += [Rule(label, 0.95, first_word(short), whole(f"{grant}{short} licen[cs]e")) for short, label in identifiers]
+    found += [Rule(label, 0.95, first_word(short), whole(f"licensed under (?:the )?{short}")) for short, label in identifiers]
     found += [Rule(label, 0.8, keyword, whole(name)) for label, keyword, name, _, _ in licences]
+    found += [Rule(label, 0.8, first_word(short), whole(f"{short} licen[cs]e")) for short, label in identifiers]
     return found + [Rule(label, 0.5, keyword, whole(pattern)) for label, keyword, pattern in _table(GENERAL)]
 
 

@@ -68,6 +68,20 @@ def test_specific_notices_take_the_place_of_general_ones(spark):
     assert found == [{"apache-2.0"}, {"gpl-2.0"}, {"apache", "apache-2.0"}, {"cc-by-sa"}, {"mit"}, set(), set()]
 
 
+def test_short_names_of_licences(spark):
+    texts = {
+        "BSD 3-Clause License": "bsd-3-clause",
+        "This is released under the Apache-2.0 license.": "apache-2.0",
+        "Licensed under MIT.": "mit",
+        "licensed under the MIT-0": "mit-0",
+        "SPDX-License-Identifier: MIT-0": "mit-0",
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1",
+        "Distributed under the terms of the BSD-2-Clause licence": "bsd-2-clause",
+    }
+    assert notices(spark, list(texts)) == [[label] for label in texts.values()]
+
+
 def examples(pattern: str) -> set[str]:
     """Texts that a rule's pattern matches: every alternative, with the first and last character of each class."""
 
