@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from quarry.llm.shared import Words, by_slices, byte_table, labelled_sample, split_words
 
 WINDOW = 32
-STEP = 26
+STEP = 16
 # Labelled documents that training uses at most.
 MAX_TRAINING_ROWS = 4_000
 # Windows of clean documents for each window of a toxic one, in training.
