@@ -24,6 +24,7 @@ PASSAGE = 128
 HIDDEN = 8
 # Documents of each language, and in all, that training uses at most, and passages of each of them.
 MAX_LANGUAGE_ROWS, MAX_TRAINING_ROWS, TRAINING_PASSAGES = 1_000, 20_000, 2
+PARTS = 64
 # Passages that are read at once.
 AT_ONCE = 1024
 # Predicted for texts without any letter.
@@ -217,9 +218,10 @@ def train(
     """
     rows = docs.where(F.col(id_col).isNotNull() & F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
     rows = rows.select(F.xxhash64(F.col(id_col).cast("string")).alias("_hash"), F.col(language_col).alias("_language"), F.col(text_col).alias("_text"))
-    place = F.row_number().over(Window.partitionBy("_language").orderBy("_hash"))
-    keys = rows.select("_hash", "_language").distinct().withColumn("_place", place)
-    chosen = keys.where(F.col("_place") <= max_language_rows).orderBy("_place", "_hash", "_language").limit(max_rows)
+    place = lambda *group: F.row_number().over(Window.partitionBy("_language", *group).orderBy("_hash"))
+    # A common language is thinned out in parts first, so that no task ranks all of its documents.
+    keys = rows.select("_hash", "_language").distinct().withColumn("_place", place(F.pmod("_hash", F.lit(PARTS))))
+    chosen = keys.where(F.col("_place") <= max_language_rows).withColumn("_place", place()).where(F.col("_place") <= max_language_rows).orderBy("_place", "_hash", "_language").limit(max_rows)
     # Rows with one id count as one document, with whichever text comes first.
     found = rows.join(F.broadcast(chosen), ["_hash", "_language"]).select("_hash", "_language", _spread_passages("_text").alias("_text"))
     taken = found.groupBy("_hash", "_language").agg(F.min("_text").alias("_text")).toPandas().sort_values(["_hash", "_language"])
