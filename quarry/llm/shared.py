@@ -92,9 +92,11 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def split_words(texts: pa.Array, table: np.ndarray) -> Words:
+def split_words(texts: pa.Array, table: np.ndarray, kinds: np.ndarray | None = None) -> Words:
     """Words of ``texts`` after each byte went through ``table``, with a 64-bit hash of each word.
 
+    With ``kinds``, a number for each byte, words are also cut between two bytes whose kinds
+    differ and behind each byte of kind 1. Next to a byte of kind 0 there is no such cut.
     Works on the bytes of all texts at once. The hash is a polynomial of a word's bytes: a
     difference of two running sums, moved to position zero.
     """
@@ -102,8 +104,14 @@ def split_words(texts: pa.Array, table: np.ndarray) -> Words:
     offsets = np.frombuffer(closed.buffers()[1], np.int64)[closed.offset : closed.offset + len(closed) + 1]
     data = table[np.frombuffer(closed.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]] if len(closed) else np.zeros(0, np.uint8)
     filled = np.concatenate([[False], data != 32, [False]])
-    edges = np.flatnonzero(filled[1:] != filled[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    if kinds is None:
+        edges = np.flatnonzero(filled[1:] != filled[:-1])
+        starts, ends = edges[::2], edges[1::2]
+    else:
+        cut, kind = np.zeros(len(data) + 1, bool), kinds[data]
+        cut[1:-1] = ((kind[1:] != kind[:-1]) | (kind[1:] == 1)) & (kind[1:] > 0) & (kind[:-1] > 0)
+        starts = np.flatnonzero(filled[1:] & (cut | ~filled[:-1]))
+        ends = np.flatnonzero(filled[:-1] & (cut | ~filled[1:]))
     powers, inverses = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     sums[1:] = data

@@ -17,92 +17,140 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.shared import by_slices
+from quarry.llm.shared import SLICE_BYTES, Words, by_slices, byte_table, split_words
 
 STRIPE_BYTES = 64 << 20
 ROWS_PER_INDEX = 10_000
 BLOOM_FALSE_POSITIVES = 0.01
-# Distinct words whose ids one Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 700_000
-WORDS_AT_ONCE = 10_000
+# Distinct pieces of texts whose ids one Python worker remembers, and how many it encodes in one call.
+REMEMBERED_PIECES = 1_000_000
+PIECES_AT_ONCE = 10_000
 IDS = pa.list_(pa.int32())
 
+# Kinds of ASCII characters between which texts are cut: digits, each a piece of its own, letters and signs.
+# Other characters and apostrophes, which may belong to a word, stay with their neighbours.
+KINDS = np.zeros(256, np.uint8)
+KINDS[[x for x in range(33, 127) if not chr(x).isalnum() and chr(x) != "'"]] = 3
+KINDS[list(b"0123456789")], KINDS[list(b"abcdefghijklmnopqrstuvwxyz")] = 1, 2
+BYTES = byte_table(lower=True)
 
-def _is_closed(word: str) -> bool:
-    """Whether a word ends in a letter or digit, also in lower case, and one stop or comma."""
-    return word[-1:] in (".", ",") and word[-2:-1].lower()[-1:].isalnum()
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, one run after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
-class WordCache:
-    """Token ids of texts, encoding every distinct word once.
 
-    The tokenizer must lower-case its input, treat words that spaces or line feeds separate
-    independently, and cut a stop or comma off the letter before it. One cache serves all
-    batches of a Python worker.
+class PieceCache:
+    """Token ids of texts, encoding every distinct piece once.
+
+    The tokenizer must lower-case its input and treat digits, runs of letters and runs of signs
+    independently. Pieces are found by a hash of their bytes, and the bytes are compared then.
+    One cache serves all batches of a Python worker.
     """
 
-    held: dict[str, WordCache] = {}
+    held: dict[str, PieceCache] = {}
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.forget()
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Sorted hashes and the place of each; by place, where its ids and bytes start, and how often it was met.
+        self.hashes, self.places, self.met = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.id_starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.bytes, self.byte_starts = np.zeros(0, np.uint8), np.zeros(1, np.int64)
 
     @classmethod
-    def of(cls, definition: str) -> WordCache:
+    def of(cls, definition: str) -> PieceCache:
         if definition not in cls.held:
             cls.held = {definition: cls(definition)}
         return cls.held[definition]
 
-    def forget(self) -> None:
-        self.place: dict[str, int] = {}
-        self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
-
-    def held_ids(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the remembered words at ``places`` in a row, and how many each has."""
-        sizes = self.starts[places + 1] - self.starts[places]
-        ends = np.cumsum(sizes)
-        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[places] - ends + sizes, sizes)], sizes
-
-    def add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.place.update(zip(words, range(len(self.starts) - 1, len(self.starts) - 1 + len(words)), strict=True))
-        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes, dtype=np.int64)])
-
-    def learn(self, words: list[str]) -> None:
-        if len(self.place) + len(words) > REMEMBERED_WORDS:
-            self.forget()
-        # ASCII letters have the ids of their lower case, except in the tokenizer's special words.
-        forms = {word: word.lower() if word.isascii() and "|" not in word else word for word in words if word not in self.place}
-        new = [word for word in dict.fromkeys(forms.values()) if word not in self.place]
-        # A stop or comma behind a letter has ids of its own, so "word," needs no encoding beside "word".
-        closed = [word for word in new if _is_closed(word)]
-        parts = dict.fromkeys(x for word in closed for x in (word[:-1], word[-1]))
-        open_words = [word for word in dict.fromkeys([*new, *parts]) if word not in self.place and not _is_closed(word)]
-        # Many words in one call; the tokenizer tells which word each id belongs to.
-        for at in range(0, len(open_words), WORDS_AT_ONCE):
-            some = open_words[at : at + WORDS_AT_ONCE]
+    def add(self, hashes: np.ndarray, ids: np.ndarray, id_sizes: np.ndarray, content: np.ndarray, sizes: np.ndarray) -> None:
+        at = np.searchsorted(self.hashes, hashes)
+        self.places = np.insert(self.places, at, len(self.places) + np.arange(len(hashes)))
+        self.hashes, self.met = np.insert(self.hashes, at, hashes), np.append(self.met, np.zeros(len(hashes), np.int64))
+        self.ids, self.bytes = np.append(self.ids, ids.astype(np.int32)), np.append(self.bytes, content)
+        self.id_starts = np.append(self.id_starts, self.id_starts[-1] + np.cumsum(id_sizes))
+        self.byte_starts = np.append(self.byte_starts, self.byte_starts[-1] + np.cumsum(sizes))
+
+    def forget_rare(self, keep: int) -> None:
+        """Forgets all but the ``keep`` pieces met most often."""
+        kept = np.sort(np.argsort(-self.met, kind="stable")[:keep])
+        hashes = np.zeros(len(self.places), np.uint64)
+        hashes[self.places] = self.hashes
+        order, met = kept[np.argsort(hashes[kept])], self.met
+        id_sizes, sizes = np.diff(self.id_starts)[order], np.diff(self.byte_starts)[order]
+        ids, content = self.ids[_runs(self.id_starts[order], id_sizes)], self.bytes[_runs(self.byte_starts[order], sizes)]
+        self.hashes, self.places, self.met = (x[:0] for x in (self.hashes, self.places, self.met))
+        self.ids, self.bytes, self.id_starts, self.byte_starts = self.ids[:0], self.bytes[:0], self.id_starts[:1], self.byte_starts[:1]
+        self.add(hashes[order], ids, id_sizes, content, sizes)
+        self.met = met[order] // 2
+
+    def unknown(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of some sorted hashes aren't remembered."""
+        at = np.searchsorted(self.hashes, hashes)
+        return np.append(self.hashes, ~hashes[-1:])[at] != hashes
+
+    def learn(self, pieces: Words, hashes: np.ndarray, first: np.ndarray) -> None:
+        """Encodes the pieces with sorted ``hashes``, first met as number ``first``, that aren't known."""
+        new = self.unknown(hashes)
+        if len(self.hashes) and len(self.hashes) + new.sum() > REMEMBERED_PIECES:
+            self.forget_rare(REMEMBERED_PIECES // 2)
+            new = self.unknown(hashes)
+        self._encode(pieces, hashes[new], first[new])
+
+    def _encode(self, pieces: Words, hashes: np.ndarray, first: np.ndarray) -> None:
+        starts, sizes = pieces.starts[first], pieces.ends[first] - pieces.starts[first]
+        content, ends = pieces.data[_runs(starts, sizes)], np.cumsum(sizes)
+        whole, ids, id_sizes = content.tobytes(), [], []
+        texts = [whole[a:b].decode() for a, b in zip((ends - sizes).tolist(), ends.tolist())]
+        # Many pieces in one call; the tokenizer tells which piece each id belongs to.
+        for at in range(0, len(texts), PIECES_AT_ONCE):
+            some = texts[at : at + PIECES_AT_ONCE]
             found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            self.add(some, np.array(found.ids), np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
-        closed = [word for word in closed if word not in self.place]
-        ids, sizes = self.held_ids(np.array([self.place[x] for word in closed for x in (word[:-1], word[-1])], np.int64))
-        self.add(closed, ids, sizes.reshape(-1, 2).sum(axis=1))
-        self.place.update({word: self.place[form] for word, form in forms.items()})
+            ids.append(np.array(found.ids, np.int32))
+            id_sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
+        if texts:
+            self.add(hashes, np.concatenate(ids), np.concatenate(id_sizes), content, sizes)
+
+    def encode_long(self, text: pa.Array, end_id: int) -> pa.Array:
+        """What ``encode`` gives for an array of a single long text, which is worked on part by part."""
+        content, at, ids = text[0].as_buffer().to_pybytes(), 0, []
+        while at < len(content):
+            space = content.find(b" ", at + SLICE_BYTES)
+            to = space if space >= 0 else len(content)
+            ids.append(self.encode(pa.array([content[at:to].decode()]), end_id).values[:-1])
+            at = to
+        flat = pa.concat_arrays([*ids, pa.array([end_id], pa.int32())])
+        return pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), flat)
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """Ids of each text, followed by ``end_id``."""
-        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        self.learn(distinct)
-        places = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
-        flat, sizes = self.held_ids(places[coded.indices.to_numpy()])
-        bounds = np.concatenate([[0], np.cumsum(sizes)])[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        if any(pc.any(pc.match_substring(texts, token)).as_py() for token in self.special):
+            return self.encode_plainly(texts, end_id)
+        pieces = split_words(texts, BYTES, KINDS)
+        hashes, first, which = np.unique(pieces.hashes, return_index=True, return_inverse=True)
+        self.learn(pieces, hashes, first)
+        places = self.places[np.searchsorted(self.hashes, hashes)]
+        self.met[places] += np.bincount(which, minlength=len(places))
+        places = places[which]
+        sizes = pieces.ends - pieces.starts
+        known = self.byte_starts[places + 1] - self.byte_starts[places]
+        if not np.array_equal(sizes, known) or not np.array_equal(pieces.data[pieces.data != 32], self.bytes[_runs(self.byte_starts[places], sizes)]):
+            # Two different pieces have one hash.
+            return self.encode_plainly(texts, end_id)
+        id_sizes = self.id_starts[places + 1] - self.id_starts[places]
+        flat = self.ids[_runs(self.id_starts[places], id_sizes)]
+        bounds = np.concatenate([[0], np.cumsum(id_sizes)])[pieces.bounds]
         flat = np.insert(flat, bounds[1:], end_id)
         return pa.ListArray.from_arrays(pa.array(bounds + np.arange(len(bounds)), pa.int32()), pa.array(flat, pa.int32()))
 
+    def encode_plainly(self, texts: pa.Array, end_id: int) -> pa.Array:
+        return pa.array([[*self.tokenizer.encode(text, add_special_tokens=False).ids, end_id] for text in texts.to_pylist()], IDS)
+
 
 def token_ids(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
     """Ids of a text column as ``array<int>``, each closed by ``end_id``; nulls count as empty texts.
@@ -114,8 +162,9 @@ def token_ids(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        cache = WordCache.of(definition)
-        return by_slices(texts, lambda part: cache.encode(part, end_id), IDS)
+        cache = PieceCache.of(definition)
+        encoded = lambda part: cache.encode_long(part, end_id) if len(part) == 1 else cache.encode(part, end_id)
+        return by_slices(texts, encoded, IDS)
 
     return ids(text)
 

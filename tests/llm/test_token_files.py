@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quarry.llm import token_files
-from tests.llm.rows import no_documents, odd_documents
+from tests.llm.rows import no_documents, odd_documents, prose
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -32,16 +37,43 @@ def test_files_hold_the_ids_of_whole_texts(spark, scratch):
         start += len(ids)
 
 
-def test_a_small_memory_gives_the_same_ids(spark, monkeypatch):
-    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 3)
-    import pyarrow as pa
-
+@pytest.fixture(scope="module")
+def cache():
     with open(FILE, encoding="utf-8") as f:
-        cache = token_files.WordCache(f.read())
-    texts = ["one two three four", "", "two five", "six one"]
-    plain = Tokenizer.from_file(FILE)
-    for text in [texts, texts[::-1]]:
-        assert cache.encode(pa.array(text), 2).to_pylist() == [plain.encode(t, add_special_tokens=False).ids + [2] for t in text]
+        return token_files.PieceCache(f.read())
+
+
+PLAIN = Tokenizer.from_file(FILE)
+
+
+def plain_ids(texts: list[str]) -> list[list[int]]:
+    return [PLAIN.encode(text, add_special_tokens=False).ids + [2] for text in texts]
+
+
+def test_a_small_memory_gives_the_same_ids(cache, monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_PIECES", 6)
+    texts = ["one two three four", "", "two five two", "six one 12 a-b", "two five"]
+    for some in [texts, texts[::-1], texts[2:], texts]:
+        assert cache.encode(pa.array(some, pa.string()), 2).to_pylist() == plain_ids(some)
+
+
+def test_equal_hashes_of_different_pieces_do_no_harm(cache, monkeypatch):
+    split = token_files.split_words
+    monkeypatch.setattr(token_files, "split_words", lambda *args: dataclasses.replace(words := split(*args), hashes=words.hashes % np.uint64(5)))
+    texts = ["one two three four", "seven words that surely share some hashes"]
+    assert token_files.PieceCache(cache.tokenizer.to_str()).encode(pa.array(texts), 2).to_pylist() == plain_ids(texts)
+
+
+def test_a_long_text_is_encoded_in_parts(cache, monkeypatch):
+    monkeypatch.setattr(token_files, "SLICE_BYTES", 50)
+    for text in [prose(4, 300), "x" * 300, " ".join(["é" * 60] * 5) + " ", "", " "]:
+        assert cache.encode_long(pa.array([text]), 2).to_pylist() == plain_ids([text])
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text(st.one_of(st.sampled_from("aAbsStTdD'’.,-12 \n\t\r|<>_é́ßİΣς٣中\u00a0\u2028\x1c²"), st.characters(exclude_categories=["Cs"])), max_size=30), max_size=4))
+def test_any_text_has_the_ids_of_the_plain_tokenizer(cache, texts):
+    assert cache.encode(pa.array(texts, pa.string()), 2).to_pylist() == plain_ids(texts)
 
 
 def test_some_documents_are_read_by_metadata(spark, scratch):
