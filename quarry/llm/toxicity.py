@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from quarry.llm.shared import Words, by_slices, byte_table, labelled_sample, split_words
 
 WINDOW = 32
-STEP = 16
+# Words between the starts of two windows, when scoring and when training.
+STEP, TRAINING_STEP = 16, 26
 # Labelled documents that training uses at most.
 MAX_TRAINING_ROWS = 4_000
 # Windows of clean documents for each window of a toxic one, in training.
@@ -30,15 +31,15 @@ BYTES = byte_table(lower=True, only_letters=True)
 Weights = dict[str, np.ndarray]
 
 
-def windows_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def windows_of(words: Words, step: int = STEP) -> tuple[np.ndarray, np.ndarray]:
     """Word numbers of every window, a row of ``WINDOW`` each with -1 behind a text's end, and the text of each.
 
-    Windows start every ``STEP`` words until one reaches the end; a text without words has one empty window.
+    Windows start every ``step`` words until one reaches the end; a text without words has one empty window.
     """
     counts = np.diff(words.bounds)
-    n = 1 + np.maximum(0, -(-(counts - WINDOW) // STEP))
+    n = 1 + np.maximum(0, -(-(counts - WINDOW) // step))
     text = np.repeat(np.arange(len(counts)), n)
-    start = STEP * (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n))
+    start = step * (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n))
     inside = start[:, None] + np.arange(WINDOW)
     return np.where(inside < counts[text][:, None], words.bounds[text][:, None] + inside, -1), text
 
@@ -180,7 +181,7 @@ def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 4, batches: int = 60,
     if len(np.unique(labels)) < 2:
         return net | {"out": 0 * net["out"], "bias": np.log([share / (1 - share)]).astype(np.float32)}
     words = split_words(texts, BYTES)
-    places, text = windows_of(words)
+    places, text = windows_of(words, TRAINING_STEP)
     different, which = different_words(words)
     codes, bounds = trigrams_of(words, different)
     slots, y, places = (words.hashes[different] % WORD_SLOTS).astype(np.int64), labels[text].astype(np.float32), which[places]
