@@ -165,12 +165,13 @@ def mix(
     )
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
-    """The mixed corpus in training order: the columns of ``docs``, one row each time a document is taken.
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", in_order: bool = True, **options) -> DataFrame:
+    """The mixed corpus: the columns of ``docs``, one row each time a document is taken.
 
     Documents are taken whole. Where a source's quota ends within one, it is taken if more than
-    half of it lies before that end. Each partition holds whole shards, one after the other, with
-    their rows in random order, so files written from the result can be trained on as they are.
+    half of it lies before that end. Unless ``in_order`` is false, each partition holds whole
+    shards, one after the other, with their rows in random order, so files written from the
+    result can be trained on as they are; this shuffles the texts once more.
     """
     _, taken = mix(docs, id_col, text_col, source_col, **options)
     taken = taken.where("2 * words >= size").select(F.col("id").alias("_id"), F.col("copy").alias("_taken_copy"), "shard", "place")
@@ -182,4 +183,5 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     # Compared by difference, so that rows stay where the numbering by id has put them.
     joined = numbered.join(taken, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_copy") - F.col("_taken_copy") == 0))
-    return joined.select("shard", "place", "document").repartition("shard").sortWithinPartitions("shard", "place").select("document.*")
+    rows = joined.select("shard", "place", "document")
+    return (rows.repartition("shard").sortWithinPartitions("shard", "place") if in_order else rows).select("document.*")

@@ -174,14 +174,16 @@ def write_token_files(
 ) -> None:
     """Writes ``(position, id, ids)`` to a new folder of ORC files.
 
-    Documents are written in ascending order of the id, those without one first, or in the order
-    in which ``docs`` holds them if ``by_id`` is false. Texts are dealt out by ranges of ids first
-    and encoded where they are written, so ids aren't shuffled. ``position`` grows along the
-    files; it settles the order of rows that repeat an id.
+    Documents are written in ascending order of the id, those without one first, or in a random
+    order that spreads copies over all files if ``by_id`` is false. Texts are dealt out first and
+    encoded where they are written, so ids aren't shuffled. ``position`` grows along the files; it
+    settles the order of rows that repeat an id.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     if by_id:
         rows = rows.repartitionByRange("id").sortWithinPartitions("id")
+    else:
+        rows = rows.withColumn("place", F.xxhash64("id", F.monotonically_increasing_id())).repartition("place").sortWithinPartitions("place")
     rows = rows.select(F.monotonically_increasing_id().alias("position"), "id", token_ids("text", tokenizer_file, end_id).alias("ids"))
     options = {
         "orc.stripe.size": STRIPE_BYTES,

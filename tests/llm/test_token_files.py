@@ -83,6 +83,14 @@ def test_some_documents_are_read_by_metadata(spark, scratch):
     assert some.count() == 1
 
 
+def test_copies_are_spread_in_random_order(spark, scratch):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(100) for _ in range(3)], "doc_id long, text string").repartition(4)
+    token_files.write_token_files(docs, f"{scratch}/ids", FILE, 2, by_id=False)
+    order = [r["id"] for r in token_files.read_token_files(spark, f"{scratch}/ids").orderBy("position").collect()]
+    assert sorted(order) == [i for i in range(100) for _ in range(3)]
+    assert sum(a == b for a, b in zip(order, order[1:])) < 15
+
+
 def test_empty_table(spark, scratch):
     token_files.write_token_files(no_documents(spark), f"{scratch}/ids", FILE, 2)
     assert token_files.token_index(token_files.read_token_files(spark, f"{scratch}/ids")).count() == 0
