@@ -37,12 +37,12 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The sources' documents in the proportions of the mix and in training order; a document may be taken more than once."""
-    return mixing.mixed_documents(docs)
+    """The sources' documents in the proportions of the mix; a document may be taken more than once."""
+    return mixing.mixed_documents(docs, in_order=False)
 
 
 def token_index(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Writes the documents' token ids to new files, in the order of the mix, and returns where each document lies in them."""
+    """Writes the documents' token ids to new files, in random order, and returns where each document lies in them."""
     path = run_folder(spark, "corpus-tokens")
     token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID, by_id=False)
     return token_files.token_index(token_files.read_token_files(spark, path)).withColumnRenamed("id", "doc_id").withColumn("path", F.lit(path))
