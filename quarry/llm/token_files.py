@@ -51,11 +51,11 @@ class PieceCache:
 
     held: dict[str, PieceCache] = {}
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, most: int = REMEMBERED_PIECES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.most = Tokenizer.from_str(definition), most
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Sorted hashes and the place of each; by place, where its ids and bytes start, and how often it was met.
         self.hashes, self.places, self.met = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -63,9 +63,10 @@ class PieceCache:
         self.bytes, self.byte_starts = np.zeros(0, np.uint8), np.zeros(1, np.int64)
 
     @classmethod
-    def of(cls, definition: str) -> PieceCache:
+    def of(cls, definition: str, most: int) -> PieceCache:
         if definition not in cls.held:
             cls.held = {definition: cls(definition)}
+        cls.held[definition].most = most
         return cls.held[definition]
 
     def add(self, hashes: np.ndarray, ids: np.ndarray, id_sizes: np.ndarray, content: np.ndarray, sizes: np.ndarray) -> None:
@@ -97,8 +98,8 @@ class PieceCache:
     def learn(self, pieces: Words, hashes: np.ndarray, first: np.ndarray) -> None:
         """Encodes the pieces with sorted ``hashes``, first met as number ``first``, that aren't known."""
         new = self.unknown(hashes)
-        if len(self.hashes) and len(self.hashes) + new.sum() > REMEMBERED_PIECES:
-            self.forget_rare(REMEMBERED_PIECES // 2)
+        if len(self.hashes) and len(self.hashes) + new.sum() > self.most:
+            self.forget_rare(self.most // 2)
             new = self.unknown(hashes)
         self._encode(pieces, hashes[new], first[new])
 
@@ -152,17 +153,19 @@ class PieceCache:
         return pa.array([[*self.tokenizer.encode(text, add_special_tokens=False).ids, end_id] for text in texts.to_pylist()], IDS)
 
 
-def token_ids(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
+def token_ids(text: Column | str, tokenizer_file: str, end_id: int, remembered: int = REMEMBERED_PIECES) -> Column:
     """Ids of a text column as ``array<int>``, each closed by ``end_id``; nulls count as empty texts.
 
     The tokenizer's definition is read here and sent along, so executors need no such file.
+    Each Python worker remembers the ids of up to ``remembered`` pieces; fewer take less memory and
+    more time.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        cache = PieceCache.of(definition)
+        cache = PieceCache.of(definition, remembered)
         encoded = lambda part: cache.encode_long(part, end_id) if len(part) == 1 else cache.encode(part, end_id)
         return by_slices(texts, encoded, IDS)
 
@@ -170,7 +173,7 @@ def token_ids(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", by_id: bool = True
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", by_id: bool = True, remembered: int = REMEMBERED_PIECES
 ) -> None:
     """Writes ``(position, id, ids)`` to a new folder of ORC files.
 
@@ -184,7 +187,7 @@ def write_token_files(
         rows = rows.repartitionByRange("id").sortWithinPartitions("id")
     else:
         rows = rows.withColumn("place", F.xxhash64("id", F.monotonically_increasing_id())).repartition("place").sortWithinPartitions("place")
-    rows = rows.select(F.monotonically_increasing_id().alias("position"), "id", token_ids("text", tokenizer_file, end_id).alias("ids"))
+    rows = rows.select(F.monotonically_increasing_id().alias("position"), "id", token_ids("text", tokenizer_file, end_id, remembered).alias("ids"))
     options = {
         "orc.stripe.size": STRIPE_BYTES,
         "orc.row.index.stride": ROWS_PER_INDEX,

@@ -51,7 +51,7 @@ def plain_ids(texts: list[str]) -> list[list[int]]:
 
 
 def test_a_small_memory_gives_the_same_ids(cache, monkeypatch):
-    monkeypatch.setattr(token_files, "REMEMBERED_PIECES", 6)
+    monkeypatch.setattr(cache, "most", 6)
     texts = ["one two three four", "", "two five two", "six one 12 a-b", "two five"]
     for some in [texts, texts[::-1], texts[2:], texts]:
         assert cache.encode(pa.array(some, pa.string()), 2).to_pylist() == plain_ids(some)
