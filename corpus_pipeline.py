@@ -19,6 +19,9 @@ from quarry.llm.queries import END_ID, LEAST_SCORE, TOKENIZER
 from quarry.llm.shared import run_folder
 from quarry.sources.tables import read_table
 
+# Pieces of texts that a Python worker remembers in the last stage. The workers still hold memory of the stages before.
+REMEMBERED_PIECES = 250_000
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier takes for good ones; it learns from the table ``labels``."""
@@ -44,7 +47,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def token_index(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Writes the documents' token ids to new files, in random order, and returns where each document lies in them."""
     path = run_folder(spark, "corpus-tokens")
-    token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID, by_id=False)
+    token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID, by_id=False, remembered=REMEMBERED_PIECES)
     return token_files.token_index(token_files.read_token_files(spark, path)).withColumnRenamed("id", "doc_id").withColumn("path", F.lit(path))
 
 
