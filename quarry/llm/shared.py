@@ -92,11 +92,29 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def split_words(texts: pa.Array, table: np.ndarray, kinds: np.ndarray | None = None) -> Words:
+def _kind_cuts(data: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Where words are cut because bytes are of different kinds, as a mark for each byte and the end."""
+    cut, kind = np.zeros(len(data) + 1, bool), kinds[data]
+    cut[1:-1] = ((kind[1:] != kind[:-1]) | (kind[1:] == 1)) & (kind[1:] > 0) & (kind[:-1] > 0)
+    return cut
+
+
+def _ideograph_cuts(data: np.ndarray) -> np.ndarray | None:
+    """Marks before and behind each ideograph and kana, or None without any. These are U+3000 to U+9FFF, three bytes each."""
+    own = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    if not len(own):
+        return None
+    cut = np.zeros(len(data) + 1, bool)
+    cut[own] = cut[own + 3] = True
+    return cut
+
+
+def split_words(texts: pa.Array, table: np.ndarray, kinds: np.ndarray | None = None, ideographs: bool = False) -> Words:
     """Words of ``texts`` after each byte went through ``table``, with a 64-bit hash of each word.
 
     With ``kinds``, a number for each byte, words are also cut between two bytes whose kinds
-    differ and behind each byte of kind 1. Next to a byte of kind 0 there is no such cut.
+    differ and behind each byte of kind 1. Next to a byte of kind 0 there is no such cut. With
+    ``ideographs``, each ideograph and kana is a word, since their scripts put no spaces.
     Works on the bytes of all texts at once. The hash is a polynomial of a word's bytes: a
     difference of two running sums, moved to position zero.
     """
@@ -104,12 +122,11 @@ def split_words(texts: pa.Array, table: np.ndarray, kinds: np.ndarray | None = N
     offsets = np.frombuffer(closed.buffers()[1], np.int64)[closed.offset : closed.offset + len(closed) + 1]
     data = table[np.frombuffer(closed.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]] if len(closed) else np.zeros(0, np.uint8)
     filled = np.concatenate([[False], data != 32, [False]])
-    if kinds is None:
+    cut = _kind_cuts(data, kinds) if kinds is not None else _ideograph_cuts(data) if ideographs else None
+    if cut is None:
         edges = np.flatnonzero(filled[1:] != filled[:-1])
         starts, ends = edges[::2], edges[1::2]
     else:
-        cut, kind = np.zeros(len(data) + 1, bool), kinds[data]
-        cut[1:-1] = ((kind[1:] != kind[:-1]) | (kind[1:] == 1)) & (kind[1:] > 0) & (kind[:-1] > 0)
         starts = np.flatnonzero(filled[1:] & (cut | ~filled[:-1]))
         ends = np.flatnonzero(filled[:-1] & (cut | ~filled[1:]))
     powers, inverses = _power_tables(len(data) + 1)

@@ -61,6 +61,35 @@ def test_recall_at_the_largest_distance_does_not_depend_on_length():
         assert sum(i in {m["item"] for m in ms} for i, ms in enumerate(found)) >= 0.93 * len(items), n
 
 
+def test_short_items_are_found_as_they_stand():
+    items = ["what is the capital of France", "yes", "two words", "法国首都是哪里", "请问法国的首都是哪一个城市，有多少人住在那里呢", "ประเทศฝรั่งเศสมีเมืองหลวงชื่อว่าอะไร", "", None]
+    texts = [
+        "Q: What is the capital of France? Yes, two words.",
+        "what is the capital city of France",
+        "what is the capital of",
+        "France",
+        "问题：法国首都是哪里？巴黎",
+        "他说请问法国的首都是哪一个大城市，有多少人住在那里呢。",
+        "ถาม ประเทศฝรั่งเศสมีเมืองหลวงชื่อว่าอะไร ตอบ",
+        "",
+    ]
+    found = decontamination.find_items(decontamination.index_items(items), pa.array(texts))
+    assert [[texts[i][m["start"] : m["end"]] for m in ms] for i, ms in enumerate(found)] == [
+        ["What is the capital of France"], [], [], [], ["法国首都是哪里"], ["请问法国的首都是哪一个大城市，有多少人住在那里呢"], [items[5]], [],
+    ]
+    assert [m["edits"] for ms in found for m in ms] == [0, 0, 1, 0]
+
+
+def test_repeated_short_items_match_a_plain_search():
+    rng = random.Random(8)
+    items = [" ".join(rng.choices("abc", k=rng.randrange(4, 8))) for _ in range(40)]
+    texts = [" ".join(rng.choices("abc", k=rng.randrange(0, 60))) for _ in range(60)]
+    found = decontamination.find_items(decontamination.index_items(items), pa.array(texts))
+    places = lambda text, item: [i for i in range(0, len(text), 2) if text.startswith(item, i)]
+    for text, matches in zip(texts, found, strict=True):
+        assert sorted((m["item"], m["start"]) for m in matches) == [(i, at) for i, item in enumerate(items) for at in places(text, item)]
+
+
 def test_places_and_odd_rows(spark):
     benchmark = spark.createDataFrame([(7, ITEMS[0]), (8, ITEMS[0]), (9, None), (10, "too short")], "item_id long, text string")
     text = "é " + prose(1, 30) + " — " + ITEMS[0].upper() + ", " + prose(2, 9)
