@@ -10,11 +10,10 @@ finding of the best format if that is large enough.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -43,7 +42,8 @@ FORMATS = {
 }
 EXAMPLES = 150
 # Strings that could be a credential: long, of the formats' characters.
-CANDIDATE = r"[A-Za-z0-9_.\-]{16,}"
+LEAST_LENGTH = 16
+CANDIDATE = rf"[A-Za-z0-9_.\-]{{{LEAST_LENGTH},}}"
 SMOOTHING = 1e-4
 # Confidence of the merge test, and the log-likelihood ratio per character that a finding needs.
 ALPHA = 0.05
@@ -138,6 +138,29 @@ def learned_formats() -> dict[str, Automaton]:
     return {label: infer_automaton(examples) for label, examples in example_credentials().items()}
 
 
+def opening(automaton: Automaton) -> str:
+    """The characters with which every example of a format began, as far as there is no choice."""
+    state, text = 0, ""
+    while len(automaton[state]) == 1 and len(text) < len(automaton):
+        ((character, (_, state)),) = automaton[state].items()
+        text += character
+    return text
+
+
+def candidates(text: str, openings: str) -> Iterator[tuple[int, str]]:
+    """Place and characters of each string that could be a credential.
+
+    A name in front of one, as in ``token_ghp_...``, is a string of its own: runs are cut where
+    one of the ``openings``, a pattern, follows a separator.
+    """
+    for match in re.finditer(CANDIDATE, text):
+        starts = [0, *(cut.end() for cut in re.finditer(rf"[_.\-](?={openings})", match[0]))] if openings else [0]
+        for start, end in zip(starts, [*(x - 1 for x in starts[1:]), len(match[0])], strict=True):
+            word = match[0][start:end].rstrip(".")
+            if len(word) >= LEAST_LENGTH:
+                yield match.start() + start, word
+
+
 def find_secrets(text: str, formats: dict[str, Automaton]) -> list[tuple[str, int, int]]:
     """Kind, start and end of each finding in ``text``, by start and then by rank of the kind."""
     found = []
@@ -145,14 +168,12 @@ def find_secrets(text: str, formats: dict[str, Automaton]) -> list[tuple[str, in
         for match in re.finditer(pattern, text):
             if match.end(group) - match.start(group) >= least:
                 found.append((match.start(), rank, kind, match.end()))
-    for match in re.finditer(CANDIDATE, text):
-        word = match[0].rstrip(".")
-        if not word:
-            continue
+    openings = "|".join(re.escape(x) for x in map(opening, formats.values()) if x)
+    for start, word in candidates(text, openings):
         # Ordinary text: any of the candidates' characters is as likely as the next.
         score, kind = max((log_likelihood(automaton, word), label) for label, automaton in formats.items())
         if score + math.log(len(UPPER + LOWER + DIGITS) + 3) >= LEAST_RATIO:
-            found.append((match.start(), len(PATTERNS), kind, match.start() + len(word)))
+            found.append((start, len(PATTERNS), kind, start + len(word)))
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
@@ -177,8 +198,3 @@ def secrets(text: Column | str, formats: dict[str, Automaton]) -> Column:
         return by_slices(texts, spans, kind)
 
     return find(text)
-
-
-def digest(spans: list[tuple[str, int, int]]) -> str:
-    """SHA-256 of ``kind:start:end`` of each span, comma-joined, in lowercase hex."""
-    return hashlib.sha256(",".join(f"{kind}:{start}:{end}" for kind, start, end in spans).encode()).hexdigest()
