@@ -1,8 +1,10 @@
 """Incremental jobs over landing folders, restartable from their checkpoints."""
 
 from quarry.streaming.jobs import (
+    current_daily_revenue,
     current_incidents,
     current_monthly_crime_counts,
+    current_top_crime_types,
     current_word_counts,
     landed_lines,
     landed_rows,
@@ -18,8 +20,10 @@ from quarry.streaming.jobs import (
 )
 
 __all__ = [
+    "current_daily_revenue",
     "current_incidents",
     "current_monthly_crime_counts",
+    "current_top_crime_types",
     "current_word_counts",
     "landed_lines",
     "landed_rows",
