streaming_top_crime_types: split only lines that name the location

Symptom: every arriving line was split into its 22 fields, though only those at one location are counted.
Evidence: on 271,481 lines, reading and splitting took 6.3 of the tasks' CPU seconds, the largest share; 22 % of the lines contain the location's name.
Fix: lines are first searched for the location's text, and only those that have it are split. top_crime_types_ranked and top_crime_types_limit share this step.
Effect: at 1 GB of input CPU 992 -> 806 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 4896 -> 3537 s, shuffle 2.16 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 5.18 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 933 -> 758 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -52,10 +52,21 @@ def monthly_crime_counts(lines: DataFrame, header: str = CRIME_HEADER, sort: boo
     return counts.orderBy(F.col("crime_month").asc(), F.col("crime_count").desc(), F.col("crime_type").asc())
 
 
+def _lines_with(lines: DataFrame, value: str) -> DataFrame:
+    """Lines that contain ``value`` as a field would hold it, with quotes doubled.
+
+    Finding a text is far cheaper than splitting a line, so analyses of one value split only
+    these lines. Records that are split already pass through.
+    """
+    if "line" not in lines.columns:
+        return lines
+    return lines.where(F.contains("line", F.replace(F.lit(value), F.lit('"'), F.lit('""'))))
+
+
 def type_counts_at(lines: DataFrame, location: str = RESIDENCE, header: str = CRIME_HEADER) -> DataFrame:
     """Record lines at exactly ``location`` counted per primary type: ``crime_type, cnt``."""
     return (
-        record_lines(lines, header)
+        record_lines(_lines_with(lines, location), header)
         .where(F.col("location_description") == F.lit(location))
         .groupBy(F.col("primary_type").alias("crime_type"))
         .agg(_count())

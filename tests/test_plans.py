@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import same_bag, spark_rows
-from fixtures import CRIMES, CUSTOMERS, EXPECTED, ORDER_ITEMS, ORDERS, PRODUCTS, TEXT_LINES, crime_file_lines
+from fixtures import CRIMES, CUSTOMERS, EXPECTED, ORDER_ITEMS, ORDERS, PRODUCTS, TEXT_LINES, crime_file_lines, crime_line
 from quarry.plans import incidents, retail, text
 from quarry.schemas import ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA
+from quarry.sources.incidents import record_lines
 
 
 def _split(line, types):
@@ -65,6 +66,22 @@ def test_incidents_golden(crime_frame):
     assert spark_rows(incidents.top_crime_types_limit(crime_frame)) == EXPECTED["top_crime_types_limit"]
 
 
+def test_lines_without_the_location_are_not_split(spark):
+    header = crime_file_lines()[0]
+    # Made-up lines: a quoted field, doubled quotes, a location named elsewhere in the line, and lines that are no records.
+    places = ["RESIDENCE", 'THE "OLD" MILL', "RESIDENCE PORCH", "STREET", ""]
+    lines = [crime_line(i, "01/05/2015 07:44:00 PM", "THEFT", place) for i, place in enumerate(places)]
+    lines.append(lines[0].replace(",RESIDENCE,", ',"RESIDENCE",'))
+    lines += [crime_line(9, "01/05/2015 07:44:00 PM", "RESIDENCE", "STREET"), "RESIDENCE", "", None, header, lines[0] + ",RESIDENCE"]
+    frame = spark.createDataFrame([("f.csv", i, line) for i, line in enumerate(lines)], "src_file string, line_no int, line string")
+    for location, expected in {"RESIDENCE": 2, 'THE "OLD" MILL': 1, "": 1, "MILL": None}.items():
+        found = incidents.type_counts_at(frame, location)
+        assert spark_rows(found) == ([("THEFT", expected)] if expected else []), location
+        assert spark_rows(incidents.type_counts_at(record_lines(frame), location)) == spark_rows(found)
+    plan = incidents.type_counts_at(frame)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Contains(line")
+
+
 def test_quoted_location_is_not_residence(crime_frame):
     rows = dict(spark_rows(incidents.crime_type_location_counts(crime_frame).select("location", "cnt")
                            .groupBy("location").agg(F.sum("cnt"))))
