@@ -120,8 +120,27 @@ def test_every_text_that_a_rule_matches_has_its_keyword_and_a_hint():
     assert all(any(hint in phrase for hint in licenses.HINTS) for phrase in licenses.PHRASES)
 
 
+def test_keywords_are_found_word_by_word(spark):
+    for rule in licenses.rules():
+        if rule.keyword not in licenses.WORD_PARTS:
+            assert all(rule.keyword in text.split(" ") for text in examples(rule.pattern)), rule
+    texts = {
+        "Submitted to the accounts": set(),
+        "mit MIT (mit) cc": {"mit", "cc"},
+        "GPLv3, unauthorised; WARRANTIES": {"gpl", "unauthori", "warrant"},
+        "": set(),
+        " -- ": set(),
+    }
+    words = licenses.normal_words(F.lower("text"))
+    rows = spark.createDataFrame([(text,) for text in [*texts, *texts]], "text string").select("text", licenses.keywords_in(words).alias("found")).collect()
+    assert [(r["text"], set(r["found"])) for r in rows] == [*texts.items(), *texts.items()]
+
+
 def test_phrase_places(spark):
     text = "All rights reserved -- CC-BY, cc by; all rights\nreserved"
     words = licenses.normal_words(F.lower(F.lit(text)))
     row = spark.range(1).select(*[licenses.phrase_places(words, p).alias(p) for p in licenses.PHRASES]).first()
     assert [tuple(x) for x in row] == [(2, 3, 5), (0, None, None), (2, 0, 7)]
+    # Letters of a phrase inside longer words are no phrase.
+    row = spark.range(1).select(*[licenses.phrase_places(F.lit(" acc bye "), p).alias(p) for p in licenses.PHRASES]).first()
+    assert [tuple(x) for x in row] == [(0, None, None)] * 3
