op5_quality_rules: count neighbouring slots in one row

Symptom: the quality rules shuffled 409 MB to read 0.51 GB of documents and labels, and 127 MB on 0.10 GB.
Evidence: nearly all of it is slot counts: each of 32 tasks meets about a million slots and sent a row for each, 31.7 million rows for the corpus and 9.8 million for the trusted texts.
Fix: 16 neighbouring slots share one row of counts, so a task sends a sixteenth of the rows at most, and its hash table has as many fewer keys.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 856 -> 773 s, shuffle 0.20 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 101 -> 34 MB; at 6 GB of input CPU 6529 -> 5980 s, shuffle 0.58 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 86 -> 89 s, peak JVM execution memory of a task 101 -> 34 MB; with hot keys, at 0.6 GB of input CPU 392 -> 394 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 43 -> 34 MB.

@@ -22,6 +22,8 @@ from quarry.llm.shared import SPACE_CLASS, WORD, labelled_sample, materialized
 LEAST_PER_SLOT = 15
 # Every task holds the ratios of all slots, which bounds their number.
 MOST_SLOTS = 1 << 20
+# Neighbouring slots that are counted in one row, a power of two.
+SLOTS_A_ROW = 16
 # Trusted documents that the target distribution is taken from, at most.
 MAX_TRUSTED_ROWS = 20_000
 # Count added to every slot of both distributions, so that rare slots of a small corpus say little.
@@ -68,15 +70,26 @@ def _pair_slot(hashes: Column, word: Column, i: Column, slots: int) -> Column:
     return _slot(F.xxhash64(word, _next(hashes, i)), slots)
 
 
-def _counts(texts: DataFrame, slots: int) -> np.ndarray:
-    """How often each slot occurs in the column ``text``."""
-    hashes = F.col("hashes")
+def slot_counts(texts: DataFrame, slots: int) -> DataFrame:
+    """How often each slot occurs in the column ``text``: ``part``, and ``n0`` and on, the counts of its slots.
+
+    Every task meets most of the slots. With a row for each, their numbers and the rows
+    themselves would be most of what is shuffled, so neighbouring slots share one.
+    """
+    hashes, slot, together = F.col("hashes"), F.col("slot"), min(slots, SLOTS_A_ROW)
     hashed = materialized(texts.select("text"), hashes=word_hashes(words_of(F.col("text"))))
     both = F.concat(F.transform(hashes, lambda word: _slot(word, slots)), F.transform(hashes, lambda word, i: _pair_slot(hashes, word, i, slots)))
-    rows = hashed.select(F.explode(both).alias("slot")).groupBy("slot").count().toArrow()
-    found = np.zeros(slots, np.int64)
-    found[rows["slot"].to_numpy()] = rows["count"].to_numpy()
-    return found
+    counts = [F.count_if(slot.bitwiseAND(F.lit(together - 1)) == i).alias(f"n{i}") for i in range(together)]
+    return hashed.select(F.explode(both).alias("slot")).groupBy(F.shiftright(slot, together.bit_length() - 1).alias("part")).agg(*counts)
+
+
+def _counts(texts: DataFrame, slots: int) -> np.ndarray:
+    """How often each slot occurs in the column ``text``, in their order."""
+    rows = slot_counts(texts, slots).toArrow()
+    counts = np.stack([rows[name].to_numpy() for name in rows.column_names if name != "part"], axis=1)
+    found = np.zeros((slots // counts.shape[1], counts.shape[1]), np.int64)
+    found[rows["part"].to_numpy()] = counts
+    return found.reshape(-1)
 
 
 def fit_ratios(

@@ -48,6 +48,21 @@ def test_slots_follow_the_trusted_text(spark):
     assert quality_rules.slots_for(0) == 1
 
 
+def test_neighbouring_slots_are_counted_in_one_row(spark):
+    texts = odd_documents(spark).select(F.coalesce("text", F.lit("")).alias("text"))
+    held = [r[0] for r in texts.select(quality_rules.word_hashes(quality_rules.words_of(F.col("text")))).collect()]
+    pairs = [(a, b) for words in held for a, b in zip(words, [*words[1:], None])]
+    pairs = spark.createDataFrame(pairs, "a long, b long").select("a", F.xxhash64("a", "b")).collect()
+    for slots in (1, 8, 1 << 10):
+        expected = [0] * slots
+        for hashed in (x for pair in pairs for x in pair):
+            expected[hashed & (slots - 1)] += 1
+        rows = quality_rules.slot_counts(texts, slots).orderBy("part").collect()
+        assert [n for row in rows for n in row[1:]] == expected
+        assert len(rows) == max(1, slots // quality_rules.SLOTS_A_ROW)
+    assert quality_rules.slot_counts(no_documents(spark), 64).count() == 0
+
+
 def notices(spark, texts: list[str | None]) -> list[list[str]]:
     words = licenses.normal_words(F.lower(F.coalesce("text", F.lit(""))))
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", words.alias("words"))
